@@ -82,8 +82,9 @@ def text_or_empty(c: Column) -> Column:
 def written_date(c: Column) -> Column:
     """The calendar date as written in an ISO text such as
     `2019-04-02T18:22:05-07:00`: its first ten characters read as
-    yyyy-MM-dd, with no time-zone shift. Null stays null."""
-    return F.to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    yyyy-MM-dd, with no time-zone shift. Null (and text that is not a date)
+    gives null."""
+    return F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
 
 
 def utf16_length(c: Column) -> Column:

@@ -206,3 +206,32 @@ def run_rejected_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ingest_count(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_count(prepare(_landed(spark, folder)))
+
+
+def run_refresh_reporting(spark: SparkSession, folder: str) -> DataFrame:
+    """Load new runs, check the new store, and expose the reporting views over
+    it; returns the load checks of the new store."""
+    from groovestore.operators.checks import check_load
+    from groovestore.plans.reports import register_views
+
+    vs = ingest(_landed(spark, folder), read_shelf_store(spark, folder), new_work_dir(spark, "store"))
+    tables = vs.tables()
+    register_views(tables)
+    return check_load(tables)
+
+
+def run_init_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Create any missing store table in `folder`; table sizes after."""
+    from groovestore.sources.store import init_store
+
+    return row_counts(init_store(spark, folder))
+
+
+def run_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the store tables to a new folder and read them back with their
+    declared schemas; read-back sizes."""
+    from groovestore.sources.store import read_tables
+
+    out = new_work_dir(spark, "roundtrip")
+    write_tables(read_shelf_store(spark, folder), out)
+    return row_counts(read_tables(spark, out))
