@@ -42,13 +42,25 @@ def upsert(target: DataFrame, source: DataFrame, key: list[str], broadcast_keys:
     keys = source.select(*key)
     if broadcast_keys:
         keys = broadcast_if_small(keys)
-    kept = target.join(keys, key, "left_anti")
+    kept = target.join(keys, key, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
-def insert_missing(target: DataFrame, source: DataFrame, key: list[str], broadcast_keys: bool = True) -> DataFrame:
-    """Add the distinct source keys the target lacks."""
+def insert_missing(
+    target: DataFrame,
+    source: DataFrame,
+    key: list[str],
+    broadcast_keys: bool = True,
+    target_unique: bool = True,
+) -> DataFrame:
+    """Add the distinct source keys the target lacks.
+
+    A target whose rows may repeat (`target_unique=False`) is reduced to one
+    row per key in the same shuffle that finds the new keys.
+    """
     new = source.select(*key).distinct()
+    if not target_unique:
+        return target.select(*key).unionByName(new).distinct().select(*target.columns)
     if broadcast_keys:
         new = broadcast_if_small(new)
         matched = target.select(*key).join(new, key, "left_semi")
@@ -94,12 +106,22 @@ def style_pairs(applied: DataFrame) -> DataFrame:
 
 
 def merge_store(
-    store: dict[str, DataFrame], applied: DataFrame, run_ts: dt.datetime, broadcast_keys: bool = True
+    store: dict[str, DataFrame],
+    applied: DataFrame,
+    run_ts: dt.datetime,
+    broadcast_keys: bool = True,
+    target_unique: bool = False,
 ) -> dict[str, DataFrame]:
-    """All eight merged tables for one load of the applied feed."""
+    """All eight merged tables for one load of the applied feed.
+
+    `target_unique` promises that the store's value tables and bridges hold
+    each key once (true for stores this library wrote); otherwise repeated
+    rows there are folded while merging.
+    """
     genres = genre_pairs(applied)
     styles = style_pairs(applied)
     b = broadcast_keys
+    u = target_unique
     return {
         "release": upsert(store["release"], release_rows(applied, run_ts), ["release_id"], b),
         "collection_item": upsert(
@@ -109,10 +131,10 @@ def merge_store(
         "release_artist": upsert(
             store["release_artist"], release_artist_rows(applied), STORE_KEYS["release_artist"], b
         ),
-        "genre": insert_missing(store["genre"], genres.select("genre_name"), ["genre_name"], b),
-        "style": insert_missing(store["style"], styles.select("style_name"), ["style_name"], b),
-        "release_genre": insert_missing(store["release_genre"], genres, STORE_KEYS["release_genre"], b),
-        "release_style": insert_missing(store["release_style"], styles, STORE_KEYS["release_style"], b),
+        "genre": insert_missing(store["genre"], genres.select("genre_name"), ["genre_name"], b, u),
+        "style": insert_missing(store["style"], styles.select("style_name"), ["style_name"], b, u),
+        "release_genre": insert_missing(store["release_genre"], genres, STORE_KEYS["release_genre"], b, u),
+        "release_style": insert_missing(store["release_style"], styles, STORE_KEYS["release_style"], b, u),
     }
 
 

@@ -142,7 +142,8 @@ def ingest_resumable(
     current = base_store if last is None else vs.tables(version)
     for batch_id in todo:
         one = prep.feed.where(F.col("batch_id") == F.lit(batch_id))
-        merged = mg.merge_store(current, one, run_ts)
+        # Versions this load committed hold every key once.
+        merged = mg.merge_store(current, one, run_ts, target_unique=current is not base_store)
         version += 1
         vs.commit(merged, version, batch_id, run_ts)
         current = vs.tables(version)

@@ -137,13 +137,13 @@ def _merge_one(spark: SparkSession, folder: str, table: str) -> DataFrame:
     elif table == "release_artist":
         merged = mg.upsert(store[table], mg.release_artist_rows(applied), key)
     elif table == "genre":
-        merged = mg.insert_missing(store[table], mg.genre_pairs(applied).select("genre_name"), key)
+        merged = mg.insert_missing(store[table], mg.genre_pairs(applied).select("genre_name"), key, target_unique=False)
     elif table == "style":
-        merged = mg.insert_missing(store[table], mg.style_pairs(applied).select("style_name"), key)
+        merged = mg.insert_missing(store[table], mg.style_pairs(applied).select("style_name"), key, target_unique=False)
     elif table == "release_genre":
-        merged = mg.insert_missing(store[table], mg.genre_pairs(applied), key)
+        merged = mg.insert_missing(store[table], mg.genre_pairs(applied), key, target_unique=False)
     else:
-        merged = mg.insert_missing(store[table], mg.style_pairs(applied), key)
+        merged = mg.insert_missing(store[table], mg.style_pairs(applied), key, target_unique=False)
     out = new_work_dir(spark, f"merged-{table}")
     conform(merged, table).write.mode("overwrite").parquet(out)
     return read_table(spark, out, table)
