@@ -45,15 +45,16 @@ class PreparedLoad:
 def prepare(landed: DataFrame, stage_folder: str | None = None) -> PreparedLoad:
     """Decode pages, chain runs and build the item feed.
 
-    With `stage_folder`, the chain and the feed are written there and read
-    back, which parses the JSON once for all later steps and cuts the lineage.
+    With `stage_folder`, the winning page documents and then the typed feed
+    are written there and read back: the JSON is parsed once for all later
+    steps and every later job starts from a short lineage on shared storage.
     """
     spark = landed.sparkSession
     docs = landed_page_docs(landed)
-    chain = page_chain(landed, docs)
     if stage_folder:
-        chain.write.mode("overwrite").parquet(f"{stage_folder}/chain")
-        chain = spark.read.parquet(f"{stage_folder}/chain")
+        docs.write.mode("overwrite").parquet(f"{stage_folder}/pages")
+        docs = spark.read.parquet(f"{stage_folder}/pages")
+    chain = page_chain(landed.select("batch_id", "page"), docs)
     feed = fd.item_feed(docs, chain)
     if stage_folder:
         feed.write.mode("overwrite").parquet(f"{stage_folder}/feed")

@@ -31,6 +31,10 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Landed pages are few, large JSON rows that are costly to parse: let
+        # a small file split by row group across cores instead of being
+        # packed into one task by the 4 MB default open cost.
+        "spark.sql.files.openCostInBytes": str(1 << 20),
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

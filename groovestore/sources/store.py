@@ -14,6 +14,7 @@ Two layouts are read:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +74,20 @@ def init_store(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_shelf_store(spark, root)
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write each table to `folder/<table>/`, replacing an unfinished earlier attempt."""
-    for t, df in tables.items():
+def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 4) -> None:
+    """Write each table to `folder/<table>/`, replacing an unfinished earlier attempt.
+
+    The independent table writes are submitted as concurrent Spark jobs so
+    small tables do not leave the cluster idle while one large table writes.
+    """
+
+    def one(item):
+        t, df = item
         conform(df, t).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{t}")
 
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(one, tables.items()))
+
 
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, f"{folder.rstrip('/')}/{t}", t) for t in STORE_TABLES}
