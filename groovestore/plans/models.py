@@ -161,7 +161,8 @@ def near_profiles(profiles: DataFrame, max_distance: float = 0.5, tables: int =
     cv = CountVectorizer(inputCol="tags", outputCol="vec", binary=True, minDF=1.0).fit(profiles)
     vec = cv.transform(profiles.where(F.size("tags") > 0))
     lsh = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=tables, seed=11).fit(vec)
-    pairs = lsh.approxSimilarityJoin(vec, vec, max_distance, distCol="distance")
+    # The join keeps distances strictly below its threshold.
+    pairs = lsh.approxSimilarityJoin(vec, vec, max_distance + 1e-9, distCol="distance")
     return pairs.select(
         F.col("datasetA.profile_id").alias("a"), F.col("datasetB.profile_id").alias("b"), "distance"
     ).where(F.col("a") != F.col("b"))
