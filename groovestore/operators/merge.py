@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from groovestore.operators import feed as fd
 from groovestore.schemas import STORE_KEYS, store_column_names
-from groovestore.session import broadcast_if_small
+from groovestore.session import BROADCAST_MAX_ROWS
 
 CREDIT_SEQ = ["batch_id", "page", "pos", "art_pos"]
 
@@ -36,12 +36,16 @@ def last_write_wins(rows: DataFrame, key: list[str], seq: list[str], values: lis
     return won.select(*key, *[F.col(f"_w.{c}").alias(c) for c in seq + values])
 
 
-def upsert(target: DataFrame, source: DataFrame, key: list[str], broadcast_keys: bool = True) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: list[str], broadcast_keys: bool = False) -> DataFrame:
     """Replace target rows whose key is in `source` (already one row per key)
-    and add the new keys."""
+    and add the new keys.
+
+    With `broadcast_keys` (for a source measured to be small) the target is
+    streamed past the broadcast keys without being shuffled.
+    """
     keys = source.select(*key)
     if broadcast_keys:
-        keys = broadcast_if_small(keys)
+        keys = F.broadcast(keys)
     kept = target.join(keys, key, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
@@ -50,7 +54,7 @@ def insert_missing(
     target: DataFrame,
     source: DataFrame,
     key: list[str],
-    broadcast_keys: bool = True,
+    broadcast_keys: bool = False,
     target_unique: bool = True,
 ) -> DataFrame:
     """Add the distinct source keys the target lacks.
@@ -62,7 +66,7 @@ def insert_missing(
     if not target_unique:
         return target.select(*key).unionByName(new).distinct().select(*target.columns)
     if broadcast_keys:
-        new = broadcast_if_small(new)
+        new = F.broadcast(new)
         matched = target.select(*key).join(new, key, "left_semi")
         added = new.join(matched, key, "left_anti")
     else:
@@ -105,36 +109,70 @@ def style_pairs(applied: DataFrame) -> DataFrame:
     return fd.explode_styles(applied).select("release_id", "style_name")
 
 
+def source_bounds(applied: DataFrame) -> dict[str, int]:
+    """Upper bounds on each table's source key count, from one aggregate over
+    the feed: items bound releases and items, artist entries bound artists
+    and credits, tags bound tag values and bridge pairs."""
+    row = applied.agg(
+        F.count(F.lit(1)).alias("items"),
+        F.coalesce(F.sum(F.size("artists")), F.lit(0)).alias("credits"),
+        F.coalesce(F.sum(F.size("genres")), F.lit(0)).alias("genres"),
+        F.coalesce(F.sum(F.size("styles")), F.lit(0)).alias("styles"),
+    ).first()
+    return {
+        "release": row["items"],
+        "collection_item": row["items"],
+        "artist": row["credits"],
+        "release_artist": row["credits"],
+        "genre": row["genres"],
+        "style": row["styles"],
+        "release_genre": row["genres"],
+        "release_style": row["styles"],
+    }
+
+
 def merge_store(
     store: dict[str, DataFrame],
     applied: DataFrame,
     run_ts: dt.datetime,
-    broadcast_keys: bool = True,
+    broadcast_keys: bool | None = None,
     target_unique: bool = False,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> dict[str, DataFrame]:
     """All eight merged tables for one load of the applied feed.
 
-    `target_unique` promises that the store's value tables and bridges hold
-    each key once (true for stores this library wrote); otherwise repeated
-    rows there are folded while merging.
+    `broadcast_keys=None` measures the source sizes in one job (cheap on a
+    staged feed) and broadcasts each table's source keys only when bounded by
+    `max_broadcast_rows`. `target_unique` promises that the store's value
+    tables and bridges hold each key once (true for stores this library
+    wrote); otherwise repeated rows there are folded while merging.
     """
+    if broadcast_keys is None:
+        bounds = source_bounds(applied)
+        b = {t: n <= max_broadcast_rows for t, n in bounds.items()}
+    else:
+        b = {t: broadcast_keys for t in STORE_KEYS}
     genres = genre_pairs(applied)
     styles = style_pairs(applied)
-    b = broadcast_keys
     u = target_unique
     return {
-        "release": upsert(store["release"], release_rows(applied, run_ts), ["release_id"], b),
+        "release": upsert(store["release"], release_rows(applied, run_ts), ["release_id"], b["release"]),
         "collection_item": upsert(
-            store["collection_item"], collection_item_rows(applied, run_ts), ["collection_instance_id"], b
+            store["collection_item"], collection_item_rows(applied, run_ts), ["collection_instance_id"],
+            b["collection_item"],
         ),
-        "artist": upsert(store["artist"], artist_rows(applied), ["artist_id"], b),
+        "artist": upsert(store["artist"], artist_rows(applied), ["artist_id"], b["artist"]),
         "release_artist": upsert(
-            store["release_artist"], release_artist_rows(applied), STORE_KEYS["release_artist"], b
+            store["release_artist"], release_artist_rows(applied), STORE_KEYS["release_artist"], b["release_artist"]
+        ),
+        "genre": insert_missing(store["genre"], genres.select("genre_name"), ["genre_name"], b["genre"], u),
+        "style": insert_missing(store["style"], styles.select("style_name"), ["style_name"], b["style"], u),
+        "release_genre": insert_missing(
+            store["release_genre"], genres, STORE_KEYS["release_genre"], b["release_genre"], u
+        ),
+        "release_style": insert_missing(
+            store["release_style"], styles, STORE_KEYS["release_style"], b["release_style"], u
         ),
-        "genre": insert_missing(store["genre"], genres.select("genre_name"), ["genre_name"], b, u),
-        "style": insert_missing(store["style"], styles.select("style_name"), ["style_name"], b, u),
-        "release_genre": insert_missing(store["release_genre"], genres, STORE_KEYS["release_genre"], b, u),
-        "release_style": insert_missing(store["release_style"], styles, STORE_KEYS["release_style"], b, u),
     }
 
 

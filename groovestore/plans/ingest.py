@@ -197,13 +197,17 @@ def run_normalize_collection(spark: SparkSession, folder: str) -> DataFrame:
     return row_counts(tables)
 
 
+def _staged(spark: SparkSession, folder: str) -> PreparedLoad:
+    return prepare(_landed(spark, folder), new_work_dir(spark, "staged"))
+
+
 def run_load_change_summary(spark: SparkSession, folder: str) -> DataFrame:
-    prep = prepare(_landed(spark, folder))
+    prep = _staged(spark, folder)
     return mg.change_summary(read_shelf_store(spark, folder), prep.applied, prep.runs)
 
 
 def run_rejected_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_batches(prepare(_landed(spark, folder)))
+    return rejected_batches(_staged(spark, folder))
 
 
 def run_ingest_count(spark: SparkSession, folder: str) -> DataFrame:

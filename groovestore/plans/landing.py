@@ -14,7 +14,7 @@ from groovestore.operators import merge as mg
 from groovestore.operators.chain import page_chain
 from groovestore.plans.ingest import DEFAULT_RUN_TS, prepare
 from groovestore.schemas import STORE_KEYS
-from groovestore.session import new_work_dir
+from groovestore.session import BROADCAST_MAX_ROWS, new_work_dir
 from groovestore.sources import landed as ld
 from groovestore.sources.store import read_shelf_store, read_table, conform
 
@@ -42,6 +42,12 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return prepare(_landed(spark, folder)).feed
 
 
+def staged(spark: SparkSession, folder: str):
+    """The decoded load input, staged once in the shared folder so that every
+    later action reads typed Parquet instead of parsing JSON again."""
+    return prepare(_landed(spark, folder), new_work_dir(spark, "staged"))
+
+
 def unnest_items(spark: SparkSession, folder: str) -> DataFrame:
     return fd.unnest_items(_feed(spark, folder))
 
@@ -69,7 +75,7 @@ def explode_styles(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_items(spark: SparkSession, folder: str) -> DataFrame:
     """Fed items that would break a store constraint, with the first rule
     failed; the list is also written to a quarantine folder."""
-    bad = fd.quarantined(_feed(spark, folder))
+    bad = fd.quarantined(staged(spark, folder).feed)
     out = new_work_dir(spark, "quarantine")
     bad.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -81,7 +87,7 @@ def feed_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_write_wins(spark: SparkSession, folder: str) -> DataFrame:
     """One release row per release id, whole from its last arrival."""
-    return _release_winners(prepare(_landed(spark, folder)).applied)
+    return _release_winners(staged(spark, folder).applied)
 
 
 def _release_winners(applied: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def release_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_release_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Stored tags that a release's latest fed version no longer carries."""
-    applied = prepare(_landed(spark, folder)).applied
+    applied = staged(spark, folder).applied
     won = _release_winners(applied).select("release_id", *fd.SEQ)
     store = read_shelf_store(spark, folder)
     parts = []
@@ -124,26 +130,27 @@ def stale_release_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merge_one(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    applied = prepare(_landed(spark, folder)).applied
+    applied = staged(spark, folder).applied
     store = read_shelf_store(spark, folder)
     key = STORE_KEYS[table]
+    small = mg.source_bounds(applied)[table] <= BROADCAST_MAX_ROWS
     run_ts = DEFAULT_RUN_TS
     if table == "release":
-        merged = mg.upsert(store[table], mg.release_rows(applied, run_ts), key)
+        merged = mg.upsert(store[table], mg.release_rows(applied, run_ts), key, small)
     elif table == "collection_item":
-        merged = mg.upsert(store[table], mg.collection_item_rows(applied, run_ts), key)
+        merged = mg.upsert(store[table], mg.collection_item_rows(applied, run_ts), key, small)
     elif table == "artist":
-        merged = mg.upsert(store[table], mg.artist_rows(applied), key)
+        merged = mg.upsert(store[table], mg.artist_rows(applied), key, small)
     elif table == "release_artist":
-        merged = mg.upsert(store[table], mg.release_artist_rows(applied), key)
+        merged = mg.upsert(store[table], mg.release_artist_rows(applied), key, small)
     elif table == "genre":
-        merged = mg.insert_missing(store[table], mg.genre_pairs(applied).select("genre_name"), key, target_unique=False)
+        merged = mg.insert_missing(store[table], mg.genre_pairs(applied).select("genre_name"), key, small, False)
     elif table == "style":
-        merged = mg.insert_missing(store[table], mg.style_pairs(applied).select("style_name"), key, target_unique=False)
+        merged = mg.insert_missing(store[table], mg.style_pairs(applied).select("style_name"), key, small, False)
     elif table == "release_genre":
-        merged = mg.insert_missing(store[table], mg.genre_pairs(applied), key, target_unique=False)
+        merged = mg.insert_missing(store[table], mg.genre_pairs(applied), key, small, False)
     else:
-        merged = mg.insert_missing(store[table], mg.style_pairs(applied), key, target_unique=False)
+        merged = mg.insert_missing(store[table], mg.style_pairs(applied), key, small, False)
     out = new_work_dir(spark, f"merged-{table}")
     conform(merged, table).write.mode("overwrite").parquet(out)
     return read_table(spark, out, table)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a join side may have to be broadcast. Broadcasting is
-# only chosen after the row count of that side has been measured.
+# only chosen after an upper bound on that side's row count has been measured.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -70,16 +70,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/groovestore/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only when its measured row count is small.
-
-    Larger inputs are returned unchanged and join by shuffle; adaptive
-    execution may still switch to a broadcast at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize `df` in the shared checkpoint folder and drop its lineage."""
     shared_dir(df.sparkSession)
