@@ -81,13 +81,17 @@ def complete_runs(chain: DataFrame) -> DataFrame:
     return chain.where(F.col("complete")).select("batch_id", "last_page")
 
 
-def item_feed(docs: DataFrame, chain: DataFrame) -> DataFrame:
+def item_feed(docs: DataFrame, chain: DataFrame, broadcast_runs: bool = False) -> DataFrame:
     """Typed item occurrences of every complete run, with the first broken
     store constraint (if any) in `bad_reason`.
 
     `docs` are the winning page documents, `chain` the page chain per run.
+    With `broadcast_runs` (the run count was measured to be small) the pages
+    are filtered against a broadcast run list instead of being shuffled.
     """
     runs = complete_runs(chain)
+    if broadcast_runs:
+        runs = F.broadcast(runs)
     exploded = (
         docs.join(runs, "batch_id")
         .where((F.col("page") >= 1) & (F.col("page") <= F.col("last_page")))

@@ -23,7 +23,7 @@ from groovestore.operators import merge as mg
 from groovestore.operators.chain import page_chain
 from groovestore.sources.landed import landed_page_docs, read_landed
 from groovestore.sources.store import VersionedStore, read_shelf_store, row_counts, write_tables
-from groovestore.session import new_work_dir
+from groovestore.session import BROADCAST_MAX_ROWS, new_work_dir
 
 # Run time used when a caller does not pass one: the end of the fetch window.
 DEFAULT_RUN_TS = dt.datetime(2026, 9, 1, 0, 0, 0)
@@ -55,7 +55,12 @@ def prepare(landed: DataFrame, stage_folder: str | None = None) -> PreparedLoad:
         docs.write.mode("overwrite").parquet(f"{stage_folder}/pages")
         docs = spark.read.parquet(f"{stage_folder}/pages")
     chain = page_chain(landed.select("batch_id", "page"), docs)
-    feed = fd.item_feed(docs, chain)
+    small = False
+    if stage_folder:
+        chain.write.mode("overwrite").parquet(f"{stage_folder}/chain")
+        chain = spark.read.parquet(f"{stage_folder}/chain")
+        small = chain.count() <= BROADCAST_MAX_ROWS
+    feed = fd.item_feed(docs, chain, broadcast_runs=small)
     if stage_folder:
         feed.write.mode("overwrite").parquet(f"{stage_folder}/feed")
         feed = spark.read.parquet(f"{stage_folder}/feed")
