@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovestore.functions.columns import written_date
-from groovestore.session import new_work_dir
+from groovestore.session import cut_lineage, new_work_dir
 from groovestore.sources.store import read_shelf_store
 
 # --- list builders -----------------------------------------------------------------
@@ -80,7 +80,8 @@ def collection_flat_from(store: dict[str, DataFrame], n: int = 100) -> DataFrame
         .orderBy(F.col("date_added").desc_nulls_last(), F.col("collection_instance_id").asc())
         .limit(n)
     )
-    top = F.broadcast(top)
+    # The n chosen rows are materialized once; every list join reuses them.
+    top = F.broadcast(cut_lineage(top))
     rel_ids = top.select("release_id").distinct()
     lists = release_lists(store, rel_ids)
     rel = store["release"].join(rel_ids, "release_id", "left_semi").select("release_id", "title", "year")
@@ -153,7 +154,7 @@ def recent_additions_from(store: dict[str, DataFrame], n: int = 50) -> DataFrame
         F.col("title").asc_nulls_last(),
         F.col("year").asc_nulls_last(),
     ]
-    top = F.broadcast(g.select(*_GROUP).distinct().orderBy(*order).limit(n))
+    top = F.broadcast(cut_lineage(g.select(*_GROUP).distinct().orderBy(*order).limit(n)))
     members = (
         g.join(top.withColumnsRenamed({c: f"_{c}" for c in _GROUP}), _keys_match())
         .select(F.col("_title").alias("title"), F.col("_year").alias("year"),
