@@ -98,13 +98,18 @@ def ingest(
     store: dict[str, DataFrame],
     out_root: str,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
+    after_batch_id: int | None = None,
 ) -> VersionedStore:
     """Merge every applied run into `store` and commit the result as the next
     version of the versioned store at `out_root`.
 
-    Rejected runs and per-run item counts are written beside the version.
+    With `after_batch_id`, only later runs are decoded and considered, so a
+    periodic load reads just the new landings. Rejected runs and per-run item
+    counts are written beside the version.
     """
     spark = landed.sparkSession
+    if after_batch_id is not None:
+        landed = landed.where(F.col("batch_id") > F.lit(after_batch_id))
     vs = VersionedStore(spark, out_root)
     last = vs.last_commit()
     version = 1 if last is None else last["version"] + 1
@@ -134,13 +139,15 @@ def ingest_resumable(
     """
     spark = landed.sparkSession
     vs = VersionedStore(spark, out_root)
-    prep = prepare(landed, f"{out_root}/staging/resumable")
     last = vs.last_commit()
     done_through = None if last is None else last["last_batch_id"]
     version = 0 if last is None else last["version"]
-    pending = prep.runs
     if done_through is not None:
-        pending = pending.where(F.col("batch_id") > F.lit(done_through))
+        # Only runs after the last committed one are decoded; the filter
+        # reaches the Parquet scan and skips row groups of earlier runs.
+        landed = landed.where(F.col("batch_id") > F.lit(done_through))
+    prep = prepare(landed, f"{out_root}/staging/v={version + 1}")
+    pending = prep.runs
     # Run ids are small metadata (one number per fetch run).
     todo = [r["batch_id"] for r in pending.orderBy("batch_id").collect()]
     if stop_after_runs is not None:

@@ -21,6 +21,37 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in LANDED_PAGES.fields])
 
 
+def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read landed responses kept as files, one response per file, under
+    `root/batch=<n>/page=<n>/`.
+
+    Each file becomes one landing with status 200: the whole file text is the
+    body, the landing time is the file's modification time, and the fetch id
+    is a 64-bit hash of the file path. The batch and page numbers come from
+    the folder names, since the page requested is what the chain follows.
+    """
+    files = (
+        spark.read.option("wholetext", True)
+        .option("recursiveFileLookup", False)
+        .text(root)
+        .select(
+            F.col("value").alias("body"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").alias("mtime"),
+            F.col("batch").cast("bigint").alias("batch_id"),
+            F.col("page").cast("int").alias("page"),
+        )
+    )
+    return files.select(
+        F.xxhash64("path").alias("fetch_id"),
+        "batch_id",
+        "page",
+        F.col("mtime").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(200).alias("status"),
+        "body",
+    )
+
+
 def _item_list(doc) -> tuple:
     """(list_name, items): the first non-empty array of `releases`, then `results`."""
     releases = F.try_variant_get(doc, "$.releases", "array<variant>")

@@ -152,3 +152,30 @@ def test_store_keys_stay_unique(spark, data_dir, scratch):
 
         k = STORE_KEYS[t]
         assert before[t].select(*k).join(vs.tables()[t].select(*k), k, "left_anti").count() == 0, t
+
+
+def test_landed_files_source(spark, scratch):
+    import json
+    import os
+
+    from groovestore.sources.landed import read_landed_files
+
+    for page, doc in ((1, golden.PAGE_1), (2, golden.PAGE_2)):
+        d = f"{scratch}/landing/batch=1/page={page}"
+        os.makedirs(d)
+        with open(f"{d}/response.json", "w", encoding="utf-8") as fh:
+            json.dump(doc, fh, ensure_ascii=False)
+    landed = read_landed_files(spark, f"{scratch}/landing")
+    assert landed.count() == 2
+    prep = ingest.prepare(landed)
+    assert table_sets(mg.merge_store(empty_store(spark), prep.applied, RUN)) == golden.EXPECTED
+
+
+def test_incremental_load_reads_only_new_runs(spark, scratch):
+    p = {"pagination": {"pages": 1}, "releases": [
+        {"id": 106, "basic_information": {"id": 50, "title": "Late", "genres": ["Dub"]}}]}
+    rows = landed_df(spark, golden.landed(batch_id=1) + golden.landed(batch_id=2, pages=(p,)))
+    whole = ingest.ingest(rows, empty_store(spark), f"{scratch}/whole", RUN)
+    inc = ingest.ingest(rows.where("batch_id = 1"), empty_store(spark), f"{scratch}/inc", RUN)
+    inc = ingest.ingest(rows, inc.tables(), inc.root, RUN, after_batch_id=1)
+    assert table_sets(inc.tables(), False) == table_sets(whole.tables(), False)
