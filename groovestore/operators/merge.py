@@ -74,6 +74,21 @@ def insert_missing(
     return target.unionByName(added.select(*target.columns))
 
 
+def insert_missing_folded(
+    target: DataFrame, tags: DataFrame, name: str, others: list[str], collation: str
+) -> DataFrame:
+    """Insert tag values under a collation (such as `UTF8_LCASE_RTRIM`, which
+    ignores case and trailing spaces): a value already stored in any spelling
+    is not added again, and a new value keeps its first spelling in arrival
+    order. `tags` carries the arrival sequence columns."""
+    seq = F.struct(*[c for c in ["batch_id", "page", "pos", "tag_pos"] if c in tags.columns])
+    folded = F.collate(F.col(name), collation).alias("_k")
+    first = tags.groupBy(*others, folded).agg(F.min_by(name, seq).alias(name))
+    stored = target.select(*others, F.collate(F.col(name), collation).alias("_k")).distinct()
+    new = first.join(stored, [*others, "_k"], "left_anti")
+    return target.unionByName(new.select(*target.columns))
+
+
 # --- per-table sources, each already reduced to one row per key ------------------
 
 
@@ -138,6 +153,7 @@ def merge_store(
     broadcast_keys: bool | None = None,
     target_unique: bool = False,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    tag_collation: str | None = None,
 ) -> dict[str, DataFrame]:
     """All eight merged tables for one load of the applied feed.
 
@@ -146,6 +162,8 @@ def merge_store(
     `max_broadcast_rows`. `target_unique` promises that the store's value
     tables and bridges hold each key once (true for stores this library
     wrote); otherwise repeated rows there are folded while merging.
+    `tag_collation` compares genre and style names under that collation
+    instead of exactly.
     """
     if broadcast_keys is None:
         bounds = source_bounds(applied)
@@ -155,7 +173,20 @@ def merge_store(
     genres = genre_pairs(applied)
     styles = style_pairs(applied)
     u = target_unique
-    return {
+    tags = {}
+    if tag_collation:
+        g, st = fd.explode_genres(applied), fd.explode_styles(applied)
+        tags = {
+            "genre": insert_missing_folded(store["genre"], g, "genre_name", [], tag_collation),
+            "style": insert_missing_folded(store["style"], st, "style_name", [], tag_collation),
+            "release_genre": insert_missing_folded(
+                store["release_genre"], g, "genre_name", ["release_id"], tag_collation
+            ),
+            "release_style": insert_missing_folded(
+                store["release_style"], st, "style_name", ["release_id"], tag_collation
+            ),
+        }
+    out = {
         "release": upsert(store["release"], release_rows(applied, run_ts), ["release_id"], b["release"]),
         "collection_item": upsert(
             store["collection_item"], collection_item_rows(applied, run_ts), ["collection_instance_id"],
@@ -174,6 +205,8 @@ def merge_store(
             store["release_style"], styles, STORE_KEYS["release_style"], b["release_style"], u
         ),
     }
+    out.update(tags)
+    return out
 
 
 def source_keys(applied: DataFrame) -> dict[str, DataFrame]:

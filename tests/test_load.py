@@ -179,3 +179,16 @@ def test_incremental_load_reads_only_new_runs(spark, scratch):
     inc = ingest.ingest(rows.where("batch_id = 1"), empty_store(spark), f"{scratch}/inc", RUN)
     inc = ingest.ingest(rows, inc.tables(), inc.root, RUN, after_batch_id=1)
     assert table_sets(inc.tables(), False) == table_sets(whole.tables(), False)
+
+
+def test_tag_collation_keeps_first_spelling(spark):
+    p = {"pagination": {"pages": 1}, "releases": [
+        {"id": 1, "basic_information": {"id": 10, "genres": ["Rock", "rock "], "styles": ["Dub"]}},
+        {"id": 2, "basic_information": {"id": 11, "genres": ["ROCK"], "styles": ["dub", "Dub "]}}]}
+    prep = ingest.prepare(landed_df(spark, golden.landed(pages=(p,))))
+    exact = table_sets(mg.merge_store(empty_store(spark), prep.applied, RUN))
+    assert exact["genre"] == {("Rock",), ("rock ",), ("ROCK",)}
+    folded = table_sets(mg.merge_store(empty_store(spark), prep.applied, RUN, tag_collation="UTF8_LCASE_RTRIM"))
+    assert folded["genre"] == {("Rock",)} and folded["style"] == {("Dub",)}
+    assert folded["release_genre"] == {(10, "Rock"), (11, "ROCK")}
+    assert folded["release_style"] == {(10, "Dub"), (11, "dub")}
