@@ -13,6 +13,7 @@ its commit record is written.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,11 +115,19 @@ def ingest(
     last = vs.last_commit()
     version = 1 if last is None else last["version"] + 1
     prep = prepare(landed, f"{out_root}/staging/v={version}")
-    rejected_batches(prep).write.mode("overwrite").parquet(f"{out_root}/rejected/v={version}")
-    ingest_count(prep).write.mode("overwrite").parquet(f"{out_root}/ingest_count/v={version}")
     merged = mg.merge_store(store, prep.applied, run_ts)
-    last_batch = prep.runs.agg(F.max("batch_id")).first()[0]
-    vs.commit(merged, version, last_batch, run_ts)
+    # The run listings and the eight tables are independent writes.
+    side = {
+        f"{out_root}/rejected/v={version}": rejected_batches(prep),
+        f"{out_root}/ingest_count/v={version}": ingest_count(prep),
+    }
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        pending = [pool.submit(df.write.mode("overwrite").parquet, path) for path, df in side.items()]
+        pending.append(pool.submit(write_tables, merged, vs.data_folder(version)))
+        last_batch = prep.runs.agg(F.max("batch_id")).first()[0]
+        for f in pending:
+            f.result()
+    vs.record(version, last_batch, run_ts)
     return vs
 
 

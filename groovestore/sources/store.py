@@ -143,6 +143,10 @@ class VersionedStore:
         retry overwrites the unfinished folder.
         """
         write_tables(tables, self.data_folder(version))
+        self.record(version, last_batch_id, run_ts)
+
+    def record(self, version: int, last_batch_id: int | None, run_ts: dt.datetime) -> None:
+        """Write the commit record that makes a fully written version visible."""
         rec = self.spark.createDataFrame(
             [(version, last_batch_id, run_ts, dt.datetime.now(dt.UTC).replace(tzinfo=None))], COMMIT_SCHEMA
         )
