@@ -420,3 +420,27 @@ def tag_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return groups.join(counts, ["kind", "folded"], "left").select(
         "kind", "folded", "spellings", F.coalesce("release_count", F.lit(0)).cast("bigint").alias("release_count")
     )
+
+
+RATING_BY_DECADE_SQL = """
+SELECT CAST(CASE WHEN r.year > 0 THEN r.year // 10 * 10 END AS INTEGER) AS decade,
+       CAST(count(*) AS BIGINT) AS rated_items,
+       avg(i.rating) AS avg_rating
+FROM shelf_item i JOIN shelf_release r ON i.release_id = r.release_id
+WHERE i.rating BETWEEN 1 AND 5
+GROUP BY 1
+"""
+
+
+def rating_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """How the collector rates records of each release decade: rated items
+    (ratings 1-5; 0 means unrated) and their average rating. Releases with an
+    unknown or non-positive year form the null decade."""
+    s = _store(spark, folder)
+    rated = s["collection_item"].where(F.col("rating").between(1, 5)).select("release_id", "rating")
+    decade = F.when(F.col("year") > 0, F.floor(F.col("year") / 10) * 10).cast("int")
+    return (
+        rated.join(s["release"].select("release_id", decade.alias("decade")), "release_id")
+        .groupBy("decade")
+        .agg(F.count(F.lit(1)).alias("rated_items"), F.avg("rating").alias("avg_rating"))
+    )

@@ -53,6 +53,15 @@ def test_components_on_store(spark, data_dir):
     assert got == union_find_components(edges)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_pairs_match_reference_sql(spark, data_dir, folder):
+    from oracle import duck, duck_rows, same_bag, spark_rows
+
+    path = f"{data_dir}/{folder}"
+    got = spark_rows(graphs.artist_collaborations(spark, path))
+    assert same_bag(got, duck_rows(duck(path), graphs.ARTIST_COLLABORATIONS_SQL))
+
+
 def test_pairs_small(spark):
     # Made-up credits: artist 2 appears twice on release 100 under two roles.
     df = spark.createDataFrame([(100, 1), (100, 2), (100, 2), (101, 1), (101, 2), (101, 3)],

@@ -32,6 +32,7 @@ CASES = [
     (analytics.genre_style_cooccurrence, analytics.GENRE_STYLE_COOCCURRENCE_SQL, False),
     (analytics.artist_first_last_added, analytics.ARTIST_FIRST_LAST_ADDED_SQL, False),
     (analytics.tag_spelling_variants, analytics.TAG_SPELLING_VARIANTS_SQL, False),
+    (analytics.rating_by_decade, analytics.RATING_BY_DECADE_SQL, False),
 ]
 
 
