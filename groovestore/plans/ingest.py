@@ -37,10 +37,15 @@ class PreparedLoad:
     chain: DataFrame
     feed: DataFrame
     runs: DataFrame
+    runs_measured_small: bool = False
 
     @property
     def applied(self) -> DataFrame:
-        return fd.applied_feed(self.feed, self.runs)
+        """Feed rows of the applied runs; the run list is broadcast when its
+        size was measured, so a run holding most items is never shuffled to
+        one task for the filter."""
+        runs = F.broadcast(self.runs) if self.runs_measured_small else self.runs
+        return fd.applied_feed(self.feed, runs)
 
 
 def prepare(landed: DataFrame, stage_folder: str | None = None) -> PreparedLoad:
@@ -66,7 +71,7 @@ def prepare(landed: DataFrame, stage_folder: str | None = None) -> PreparedLoad:
         feed.write.mode("overwrite").parquet(f"{stage_folder}/feed")
         feed = spark.read.parquet(f"{stage_folder}/feed")
     runs = fd.applied_runs(chain, feed)
-    return PreparedLoad(chain=chain, feed=feed, runs=runs)
+    return PreparedLoad(chain=chain, feed=feed, runs=runs, runs_measured_small=small)
 
 
 def rejected_batches(prep: PreparedLoad) -> DataFrame:
