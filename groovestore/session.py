@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Largest number of rows a join side may have to be broadcast. Broadcasting is
 # only chosen after an upper bound on that side's row count has been measured.

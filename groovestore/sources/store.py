@@ -38,7 +38,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in store_schema(table).fields])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` holds a readable Parquet dataset."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -69,7 +70,7 @@ def init_store(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     schema; existing tables and their rows are left untouched."""
     for t in STORE_TABLES:
         path = shelf_path(root, t)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             spark.createDataFrame([], store_schema(t)).write.mode("ignore").parquet(path)
     return read_shelf_store(spark, root)
 
@@ -119,7 +120,7 @@ class VersionedStore:
 
     def commits(self) -> DataFrame:
         path = f"{self.root}/_commits"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
