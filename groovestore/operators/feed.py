@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groovestore.schemas import ARTIST_DOCUMENT, ITEM_DOCUMENT
 from groovestore.functions.columns import (
     clean_year,
     coerce_id,
@@ -37,31 +38,29 @@ TAG_TEXT_LIMIT = 128
 SEQ = ["batch_id", "page", "pos"]
 
 
-def _get(v: Column | str, path: str, typ: str = "variant") -> Column:
-    return F.try_variant_get(v, path, typ)
-
-
-def _artist_entries(items_col: Column) -> Column:
+def _artist_entries(item: Column) -> Column:
     """Artist entries with a present id, as structs keeping their list position."""
-    raw = _get(items_col, "$.basic_information.artists", "array<variant>")
+    declared = F.transform(
+        item["basic_information"]["artists"], lambda a: F.try_variant_get(a, "$", ARTIST_DOCUMENT)
+    )
     typed = F.transform(
-        raw,
+        declared,
         lambda a, i: F.struct(
             i.alias("art_pos"),
-            present(_get(a, "$.id")).alias("has_id"),
-            coerce_id(_get(a, "$.id")).alias("artist_id"),
-            text_or_empty(_get(a, "$.name", "string")).alias("name"),
-            text_or_empty(_get(a, "$.role", "string")).alias("role"),
-            text_or_empty(_get(a, "$.join", "string")).alias("join_text"),
-            text_or_empty(_get(a, "$.anv", "string")).alias("anv"),
+            F.coalesce(present(a["id"]), F.lit(False)).alias("has_id"),
+            coerce_id(a["id"]).alias("artist_id"),
+            text_or_empty(a["name"]).alias("name"),
+            text_or_empty(a["role"]).alias("role"),
+            text_or_empty(a["join"]).alias("join_text"),
+            text_or_empty(a["anv"]).alias("anv"),
         ),
     )
     return F.filter(typed, lambda e: e["has_id"])
 
 
-def _tags(items_col: Column, field: str) -> Column:
+def _tags(item: Column, field: str) -> Column:
     """Tags that are neither null nor empty, with their original positions."""
-    raw = _get(items_col, f"$.basic_information.{field}", "array<string>")
+    raw = item["basic_information"][field]
     typed = F.transform(raw, lambda t, i: F.struct(i.alias("tag_pos"), t.alias("name")))
     return F.filter(typed, lambda e: e["name"].isNotNull() & (e["name"] != F.lit("")))
 
@@ -96,29 +95,31 @@ def item_feed(docs: DataFrame, chain: DataFrame, broadcast_runs: bool = False) -
         docs.join(runs, "batch_id")
         .where((F.col("page") >= 1) & (F.col("page") <= F.col("last_page")))
         .select("batch_id", "page", F.posexplode("items").alias("pos", "it"))
+        .select("batch_id", "page", "pos", F.try_variant_get("it", "$", ITEM_DOCUMENT).alias("item"))
     )
-    it = F.col("it")
-    folder_v = _get(it, "$.folder_id")
-    rating_v = _get(it, "$.rating")
+    it = F.col("item")
+    bi = it["basic_information"]
+    folder_v = it["folder_id"]
+    rating_v = it["rating"]
     fields = exploded.select(
         "batch_id",
         "page",
         F.col("pos").cast("int").alias("pos"),
-        coerce_id(_get(it, "$.id")).alias("collection_instance_id"),
-        coerce_id(_get(it, "$.basic_information.id")).alias("release_id"),
-        _get(it, "$.basic_information.title", "string").alias("title"),
-        clean_year(_get(it, "$.basic_information.year")).alias("year"),
-        _get(it, "$.basic_information.country", "string").alias("country"),
-        _get(it, "$.basic_information.released", "string").alias("released"),
-        _get(it, "$.basic_information.thumb", "string").alias("thumb_url"),
-        _get(it, "$.basic_information.cover_image", "string").alias("cover_url"),
-        _get(it, "$.basic_information.resource_url", "string").alias("resource_url"),
+        coerce_id(it["id"]).alias("collection_instance_id"),
+        coerce_id(bi["id"]).alias("release_id"),
+        bi["title"].alias("title"),
+        clean_year(bi["year"]).alias("year"),
+        bi["country"].alias("country"),
+        bi["released"].alias("released"),
+        bi["thumb"].alias("thumb_url"),
+        bi["cover_image"].alias("cover_url"),
+        bi["resource_url"].alias("resource_url"),
         coerce_id(folder_v).alias("folder_id"),
         (present(folder_v) & coerce_id(folder_v).isNull()).alias("folder_bad"),
         coerce_id(rating_v).try_cast("int").alias("rating"),
         (present(rating_v) & coerce_id(rating_v).try_cast("int").isNull()).alias("rating_bad"),
-        _get(it, "$.date_added", "string").alias("date_added"),
-        notes_json(_get(it, "$.notes")).alias("notes"),
+        it["date_added"].alias("date_added"),
+        notes_json(it["notes"]).alias("notes"),
         _artist_entries(it).alias("artists"),
         _tags(it, "genres").alias("genres"),
         _tags(it, "styles").alias("styles"),

@@ -130,3 +130,22 @@ def store_schema(table: str) -> T.StructType:
 
 def store_column_names(table: str) -> list[str]:
     return [n for n, _ in STORE_COLUMNS[table]]
+
+
+# Declared shape of a landed page document. Loosely typed values are VARIANT
+# and are coerced column by column; a member of another JSON type than
+# declared reads as null without affecting its siblings.
+PAGE_DOCUMENT = (
+    "struct<pagination: struct<pages: variant>, releases: array<variant>, results: array<variant>>"
+)
+
+# Declared shape of one collection item of a page.
+ITEM_DOCUMENT = (
+    "struct<id: variant, folder_id: variant, date_added: string, rating: variant, notes: variant, "
+    "basic_information: struct<id: variant, title: string, year: variant, country: string, "
+    "released: string, thumb: string, cover_image: string, resource_url: string, "
+    "artists: array<variant>, genres: array<string>, styles: array<string>>>"
+)
+
+# Declared shape of one artist credit inside an item.
+ARTIST_DOCUMENT = "struct<id: variant, name: string, role: string, join: string, anv: string>"

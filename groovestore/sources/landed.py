@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovestore.schemas import LANDED_PAGES
+from groovestore.schemas import LANDED_PAGES, PAGE_DOCUMENT
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -54,8 +54,8 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
 
 def _item_list(doc) -> tuple:
     """(list_name, items): the first non-empty array of `releases`, then `results`."""
-    releases = F.try_variant_get(doc, "$.releases", "array<variant>")
-    results = F.try_variant_get(doc, "$.results", "array<variant>")
+    releases = doc["releases"]
+    results = doc["results"]
     use_releases = F.coalesce(F.size(releases) > 0, F.lit(False))
     use_results = F.coalesce(F.size(results) > 0, F.lit(False))
     name = F.when(use_releases, F.lit("releases")).when(use_results, F.lit("results"))
@@ -74,8 +74,9 @@ def landed_page_docs(landed: DataFrame) -> DataFrame:
     """
     ok = (
         landed.where(F.col("status") == 200)
-        .select("batch_id", "page", "fetched_at", "fetch_id", F.try_parse_json("body").alias("doc"))
-        .where(F.col("doc").isNotNull())
+        .select("batch_id", "page", "fetched_at", "fetch_id", F.try_parse_json("body").alias("json"))
+        .where(F.col("json").isNotNull())
+        .select("batch_id", "page", "fetched_at", "fetch_id", F.try_variant_get("json", "$", PAGE_DOCUMENT).alias("doc"))
     )
     list_name, items = _item_list(F.col("doc"))
     decoded = ok.select(
@@ -83,7 +84,7 @@ def landed_page_docs(landed: DataFrame) -> DataFrame:
         "page",
         "fetched_at",
         "fetch_id",
-        F.try_variant_get("doc", "$.pagination.pages", "int").alias("pages"),
+        F.try_variant_get(F.col("doc.pagination.pages"), "$", "int").alias("pages"),
         list_name.alias("list_name"),
         items.alias("items"),
     )
