@@ -110,8 +110,9 @@ def ingest(
     version of the versioned store at `out_root`.
 
     With `after_batch_id`, only later runs are decoded and considered, so a
-    periodic load reads just the new landings. Rejected runs and per-run item
-    counts are written beside the version.
+    periodic load reads just the new landings. Rejected runs, the quarantined
+    items that caused them and per-run item counts are written beside the
+    version.
     """
     spark = landed.sparkSession
     if after_batch_id is not None:
@@ -124,9 +125,10 @@ def ingest(
     # The run listings and the eight tables are independent writes.
     side = {
         f"{out_root}/rejected/v={version}": rejected_batches(prep),
+        f"{out_root}/quarantine/v={version}": fd.quarantined(prep.feed),
         f"{out_root}/ingest_count/v={version}": ingest_count(prep),
     }
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with ThreadPoolExecutor(max_workers=4) as pool:
         pending = [pool.submit(df.write.mode("overwrite").parquet, path) for path, df in side.items()]
         pending.append(pool.submit(write_tables, merged, vs.data_folder(version)))
         last_batch = prep.runs.agg(F.max("batch_id")).first()[0]

@@ -192,3 +192,16 @@ def test_tag_collation_keeps_first_spelling(spark):
     assert folded["genre"] == {("Rock",)} and folded["style"] == {("Dub",)}
     assert folded["release_genre"] == {(10, "Rock"), (11, "ROCK")}
     assert folded["release_style"] == {(10, "Dub"), (11, "dub")}
+
+
+def test_load_writes_run_listings(spark, scratch):
+    p2 = {"pagination": {"pages": 2}, "releases": [
+        {"id": 200, "basic_information": {"id": 9, "title": "x" * 513}}]}
+    good = golden.landed(batch_id=1)
+    bad = golden.landed(batch_id=2, pages=(golden.PAGE_1, p2))
+    vs = ingest.ingest(landed_df(spark, good + bad), empty_store(spark), f"{scratch}/store", RUN)
+    read = spark.read.parquet
+    assert [tuple(r) for r in read(f"{vs.root}/rejected/v=1").collect()] == [(2, "invalid_item", 1)]
+    assert [tuple(r) for r in read(f"{vs.root}/quarantine/v=1").collect()] == [(2, 2, 0, "too_long")]
+    assert [tuple(r) for r in read(f"{vs.root}/ingest_count/v=1").collect()] == [(1, 5, 5)]
+    assert table_sets(vs.tables()) == golden.EXPECTED
