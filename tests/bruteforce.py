@@ -1,4 +1,4 @@
-"""A plain-Python replay of the load, used as an independent reference.
+"""A plain-Python replay of the load, used as an independent check.
 
 It decodes landed pages with the `json` module and applies items one by one,
 the way a sequential loader would, so the Spark jobs can be compared with a
