@@ -186,17 +186,19 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     of a class, every score is the smoothed share of toxic rows.
     """
     marks = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    rows = (
-        docs.select("doc_id", "text")
-        .where(F.col("text").isNotNull())
-        .join(marks, "doc_id")
-        .select("toxic", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id", "text").alias("h"))
-    )
     n = {r["toxic"]: r["n"] for r in marks.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     prior = (n.get(1, 0) + 1) / (sum(n.values()) + 10)
+    in_hash_order = [F.xxhash64("doc_id"), "doc_id"]
+    chosen = (
+        marks.where("toxic = 1").orderBy(*in_hash_order).limit(SAMPLE_TOXIC)
+        .unionByName(marks.where("toxic = 0").orderBy(*in_hash_order).limit(SAMPLE_ORDINARY))
+    )
+    # The chosen ids number at most the two sample sizes, so texts stay where they are.
     sample = (
-        rows.where("toxic = 1").orderBy("h", "text").limit(SAMPLE_TOXIC)
-        .unionByName(rows.where("toxic = 0").orderBy("h", "text").limit(SAMPLE_ORDINARY))
+        docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .where(F.col("text").isNotNull())
+        .join(F.broadcast(chosen), "doc_id")
+        .orderBy(*in_hash_order, "text")
         .collect()
     )
     return fit_texts([r["text"] for r in sample if r["toxic"]], [r["text"] for r in sample if not r["toxic"]], prior)
