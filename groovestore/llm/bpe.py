@@ -37,6 +37,7 @@ from groovestore.session import new_work_dir
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = 40
+SLICE_CHARS = 3_000_000
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
@@ -174,9 +175,21 @@ class _Numbering(dict):
 def encode_texts(texts: Sequence[str | None], vocab: Vocabulary, lexicon: Lexicon | None = None) -> list[np.ndarray]:
     """The token ids of each text. Null counts as empty. Special strings become their own ids.
 
-    A word is looked up or merged once per call, so memory follows the distinct
-    words of these texts.
+    Texts are taken in runs of about SLICE_CHARS characters, which bounds the
+    memory for their words however many rows a batch has.
     """
+    out: list[np.ndarray] = []
+    start = held = 0
+    for i, text in enumerate(texts):
+        held += len(text or "")
+        if held >= SLICE_CHARS or i == len(texts) - 1:
+            out += _encode_slice(texts[start : i + 1], vocab, lexicon)
+            start, held = i + 1, 0
+    return out
+
+
+def _encode_slice(texts: Sequence[str | None], vocab: Vocabulary, lexicon: Lexicon | None) -> list[np.ndarray]:
+    """Look up or merge each distinct word of `texts` once and put the ids together."""
     numbers, codes, ends = _Numbering(), [], []
     number = numbers.__getitem__
     for text in texts:
@@ -204,8 +217,8 @@ def encode_texts(texts: Sequence[str | None], vocab: Vocabulary, lexicon: Lexico
     size = length[code]
     stop = np.cumsum(size)
     where = np.arange(int(stop[-1]) if len(stop) else 0) + np.repeat((np.cumsum(length) - length)[code] - (stop - size), size)
-    bounds = np.r_[0, stop][ends] if ends else []
-    return np.split(flat[where], bounds[:-1]) if len(bounds) else []
+    bounds = np.r_[0, stop][ends]
+    return np.split(flat[where], bounds[:-1])
 
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
