@@ -1,13 +1,8 @@
 """Graph operators over the co-credit graph, as iterative DataFrame jobs.
 
-Artists connect when they are credited on the same release. Instead of
-materialising every artist pair of every release, components are found on
-the bipartite release-artist graph: each round, a release takes the smallest
-label of its artists, and each artist the smallest label of its releases.
-Each round is two aggregations and never builds pairs, so a hub artist or a
-release with many credits costs linear work. Labels are written to the shared
-checkpoint folder every round, keeping the lineage short and the job
-restartable after an executor loss.
+Artists connect when they are credited on the same release. Components never
+build the artist pairs of a release: each release links its artists to one of
+them, and alternating star steps join the links.
 """
 
 from __future__ import annotations
@@ -31,41 +26,54 @@ def co_credit_pairs(edges: DataFrame, left: str = "artist_id", group: str = "rel
     )
 
 
-def bipartite_components(
-    edges: DataFrame,
-    node: str,
-    group: str,
-    work_dir: str | None = None,
-    max_rounds: int = 100,
-) -> DataFrame:
+def connected_components(links: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """(node, component_id) of all nodes in `links` (a, b); the id is the component's smallest node.
+
+    Alternating star steps: first every node passes its smallest neighbour to
+    its larger ones, then to itself and its smaller ones. Components turn into
+    stars around their smallest node in a number of rounds that grows with the
+    logarithm of their size, so long chains end as surely as dense groups.
+    Every round is stored in the shared folder. Null nodes and self-links are
+    allowed: the former are ignored, the latter form components of their own.
+    """
+    spark = links.sparkSession
+    work = work_dir or new_work_dir(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    given = stored(links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL").distinct(), "links")
+    edges = given.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before, now, rnd = None, state(edges), 0
+    while now != before:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        joined = edges.join(least, "a")
+        edges = joined.select("a", F.col("m").alias("b")).unionByName(
+            joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        ).distinct()
+        edges = stored(edges, f"round-{rnd}")
+        before, now, rnd = now, state(edges), rnd + 1
+    nodes = given.select(F.col("a").alias("node")).unionByName(given.select(F.col("b").alias("node"))).distinct()
+    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component_id"))
+
+
+def bipartite_components(edges: DataFrame, node: str, group: str, work_dir: str | None = None) -> DataFrame:
     """Connected components of `node`s linked through shared `group`s.
 
     Returns (node, component_id, component_size), where component_id is the
-    smallest node id of the component. Stops when no label changes; raises if
-    `max_rounds` is reached without convergence.
+    smallest node id of the component. Each group links its nodes to its
+    smallest one, so a hub or a large group costs linear work.
     """
-    spark = edges.sparkSession
-    work = work_dir or new_work_dir(spark, "components")
-    e = edges.select(F.col(group).alias("g"), F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct()
-    e.write.mode("overwrite").parquet(f"{work}/edges")
-    e = spark.read.parquet(f"{work}/edges")
-    labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    for rnd in range(max_rounds):
-        group_min = e.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        node_min = e.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("nl"))
-        nxt = labels.join(node_min, "n", "left").select(
-            "n", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("moved")
-        )
-        path = f"{work}/labels-{rnd}"
-        nxt.write.mode("overwrite").parquet(path)
-        nxt = spark.read.parquet(path)
-        if nxt.where(F.col("moved")).limit(1).count() == 0:
-            labels = nxt.select("n", "label")
-            break
-        labels = nxt.select("n", "label")
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("component_id"), F.col("component_size").cast("bigint")
-    )
+    e = edges.select(F.col(group).alias("g"), F.col(node).alias("a")).where(F.col("a").isNotNull())
+    links = e.join(e.groupBy("g").agg(F.min("a").alias("b")), "g").select("a", "b")
+    labels = connected_components(links.unionByName(e.select("a", F.col("a").alias("b"))), work_dir)
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
+    return labels.join(sizes, "component_id").select(F.col("node").alias(node), "component_id", "component_size")

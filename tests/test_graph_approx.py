@@ -45,6 +45,13 @@ def test_components_small_graph(spark, scratch):
     assert got == union_find_components(edges)
 
 
+def test_a_long_chain_is_one_component(spark, scratch):
+    chain = [(i, n) for i in range(1000) for n in (i * 7919 % 1009, (i + 1) * 7919 % 1009)]
+    df = spark.createDataFrame(chain, "release_id bigint, artist_id bigint")
+    got = bipartite_components(df, "artist_id", "release_id", f"{scratch}/chain").select("component_id", "component_size").distinct()
+    assert [tuple(r) for r in got.collect()] == [(0, 1001)]
+
+
 def test_components_on_store(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     credits = read_shelf_store(spark, folder)["release_artist"]
