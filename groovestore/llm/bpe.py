@@ -37,7 +37,7 @@ from groovestore.session import new_work_dir
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = 40
-SLICE_CHARS = 3_000_000
+SLICE_CHARS = 1_500_000
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
@@ -288,15 +288,29 @@ class Codec:
 
         return text(ids)
 
+    def round_trip(self, text):
+        """Column of (ids, text): what `encode` gives and what `decode` makes of it, by one worker instead of two."""
+        content, file = self.content, self.lexicon_file
+
+        @F.pandas_udf("ids array<int>, text string")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            lexicon = Lexicon(np.memmap(SparkFiles.get(file), np.int32, "r")) if file else None
+            vocab = vocabulary(content)
+            for texts in batches:
+                ids = encode_texts(list(texts), vocab, lexicon)
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series([vocab.decode(i.tolist()) for i in ids], dtype=object)})
+
+        return both(text)
+
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     codec = Codec().learn_words(docs)
-    encoded = docs.select("doc_id", codec.encode("text").alias("ids"))
+    encoded = docs.select("doc_id", codec.round_trip("text").alias("r")).select("doc_id", "r.ids", "r.text")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )

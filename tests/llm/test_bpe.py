@@ -3,6 +3,7 @@ import sys
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from groovestore.llm.bpe import Codec, Lexicon, default_tokenizer, encode_texts, vocabulary
@@ -64,5 +65,7 @@ def test_columns_round_trip(spark, library):
     for r in out:
         assert r["tokens"] == library.encode(r["text"] or "", add_special_tokens=False).ids
         assert r["back"] == (r["text"] or "") and r["ids"] == "kept"
+    both = docs.select("text", codec.round_trip("text").alias("r")).select("text", "r.ids", F.col("r.text").alias("back")).collect()
+    assert sorted((r["ids"], r["back"]) for r in both) == sorted((r["tokens"], r["back"]) for r in out)
     empty = docs.limit(0)
     assert empty.select(Codec().learn_words(empty).encode("text")).count() == 0
