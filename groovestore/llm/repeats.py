@@ -138,12 +138,8 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(id, digest, n_removed, kept) of the documents that lose words; `kept` joins the other words by a space.
-
-    `id` is the doc_id, or the smallest long for null; `digest` is xxhash64 of
-    the text. Null, empty and short texts have no windows and lose nothing.
-    """
+def _search(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """(id, digest, n_removed, kept) of the texts that lose words, and (id, digest) of exact copies of earlier ones."""
     every = _identified(docs)
     # Texts that occur again are the only ones listed here, under a digest wide enough to stand for the text.
     sums = every.where("text IS NOT NULL").select("id", "digest", F.sha2("text", 256).alias("sum"))
@@ -152,7 +148,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     copies = _stored(sums.join(first, "sum").where(origin > F.col("origin")).select("id", "digest").distinct(), "copied-texts")
     ids = _repeated_texts(every, window)
     chosen = _stored(ids, "texts-with-repeats")
-    texts = _stored(every.join(chosen, "id", "left_semi").join(copies, ["id", "digest"], "left_anti"), "candidate-texts")
+    texts = _stored(every.join(chosen.hint("merge"), "id", "left_semi").join(copies, ["id", "digest"], "left_anti"), "candidate-texts")
 
     candidates, length = texts, 2 * SHORTEST
     while length < window:
@@ -178,8 +174,18 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     schema = "id long, digest long, n_removed long, kept string"
     partly = texts.join(later, ["id", "digest"]).dropDuplicates(["id", "digest"]).mapInArrow(cut, schema)
+    return partly, copies
+
+
+def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(id, digest, n_removed, kept) of the documents that lose words; `kept` joins the other words by a space.
+
+    `id` is the doc_id, or the smallest long for null; `digest` is xxhash64 of
+    the text. Null, empty and short texts have no windows and lose nothing.
+    """
+    partly, copies = _search(docs, window)
     wholly = (
-        every.select("id", "digest", word_count(plain_words("text")).alias("n_removed"))
+        _identified(docs).select("id", "digest", word_count(plain_words("text")).alias("n_removed"))
         .where(F.col("n_removed") >= window)
         .join(copies, ["id", "digest"], "left_semi")
         .dropDuplicates(["id", "digest"])
@@ -208,13 +214,18 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many of them repeat earlier passages, and a digest of those kept."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = find_repeats(docs).select("id", "digest", "n_removed", F.sha2("kept", 256).alias("cut_sha256"))
+    partly, copies = _search(docs, WINDOW)
+    # A copy loses all its words if it has a window at all, which its word count below decides.
+    found = partly.select("id", "digest", "n_removed", F.sha2("kept", 256).alias("cut_sha256")).unionByName(
+        copies.select("id", "digest", F.lit(None).cast("long").alias("n_removed"), F.sha2(F.lit(""), 256).alias("cut_sha256"))
+    )
     every = _identified(docs).select("id", "digest", plain_words("text").alias("plain")).select(
         "id", "digest", word_count(F.col("plain")).alias("n_words"), F.sha2("plain", 256).alias("sha256")
     )
+    cut = F.col("cut_sha256").isNotNull() & (F.col("n_words") >= WINDOW)
     return every.join(found, ["id", "digest"], "left").select(
         F.nullif("id", F.lit(_NO_ID)).alias("doc_id"),
         "n_words",
-        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("cut_sha256", "sha256").alias("kept_sha256"),
+        F.when(cut, F.coalesce("n_removed", "n_words")).otherwise(F.lit(0)).cast("long").alias("n_removed"),
+        F.when(cut, F.col("cut_sha256")).otherwise(F.col("sha256")).alias("kept_sha256"),
     )
