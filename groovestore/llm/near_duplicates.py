@@ -133,7 +133,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = stored(bands.join(shared, "bucket"), "buckets")
     wanted = stored(buckets.select("node").distinct(), "candidates")
-    texts = stored(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "texts")
+    texts = stored(texts.join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "texts")
 
     centre = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", "bucket"), F.col("node").alias("b"))).alias("c")).select("bucket", "c.b")
     spokes = buckets.join(centre, "bucket").where("node <> b").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
