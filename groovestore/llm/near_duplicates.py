@@ -9,10 +9,12 @@ as soon as it can no longer win a register. Registers agree with the
 probability Jaccard similarity of the weighted shingles.
 
 Registers are hashed in bands, and texts that share a band are candidates.
-Within a bucket, all texts are first compared with one of them, another for
-every band. Only texts of a bucket that then still lie in different classes
-are compared with each other, so large groups of copies cost linear work and
-no link is lost. Equal texts are one text throughout.
+Within a bucket, all texts are first compared with its hub, the text that shares
+most buckets with others. Texts of a bucket that then still lie in different
+classes are compared with each other, but only where their overlap can suffice:
+it is bounded by what each shares with the hub and by its shingles that occur
+in other texts at all. The bounds are exact, so large groups of copies cost
+little and no link is lost. Equal texts are one text throughout.
 """
 
 from __future__ import annotations
@@ -96,8 +98,8 @@ def _bands(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "node binary, bands array<long>")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `pairs` (a, b) whose texts have at least the required Jaccard similarity."""
+def _overlaps(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """`pairs` (a, b) with the shingles of each text and those they share: (a, b, size_a, size_b, both)."""
 
     def run(batches: _BATCH) -> _BATCH:
         for batch in batches:
@@ -108,16 +110,50 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                     row, value, _ = shingles(split_words(part.column(column)))
                     sides.append((value, np.searchsorted(row, np.arange(hi - lo + 1))))
                 (x, i), (y, j) = sides
-                keep = []
-                for k in range(hi - lo):
-                    s, t = x[i[k] : i[k + 1]], y[j[k] : j[k + 1]]
-                    both = len(np.intersect1d(s, t, assume_unique=True))
-                    keep.append(both >= SIMILARITY * (len(s) + len(t) - both))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                both = [len(np.intersect1d(x[i[k] : i[k + 1]], y[j[k] : j[k + 1]], assume_unique=True)) for k in range(hi - lo)]
+                counts = [pa.array(n, pa.int64()) for n in (np.diff(i), np.diff(j), both)]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *counts], ["a", "b", "size_a", "size_b", "both"])
 
     a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
+    joined = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
+    return joined.mapInArrow(run, "a binary, b binary, size_a long, size_b long, both long")
+
+
+def _links(overlaps: DataFrame) -> DataFrame:
+    return overlaps.where(F.col("both") >= SIMILARITY * (F.col("size_a") + F.col("size_b") - F.col("both"))).select("a", "b")
+
+
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """(node, own): how many shingles of each text no other one of `texts` has; texts without any are left out."""
+
+    def run(batches: _BATCH) -> _BATCH:
+        for batch in batches:
+            for a, b in row_slices(batch.column(1)):
+                row, value, _ = shingles(split_words(batch.column(1)[a:b]))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b].take(pa.array(row)), pa.array(value.view(np.int64))], ["node", "shingle"])
+
+    found = texts.select("node", "text").mapInArrow(run, "node binary, shingle long")
+    single = found.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    return single.groupBy("node").agg(F.count("*").alias("own"))
+
+
+def _open_pairs(places: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a bucket that lie in different classes and may be similar.
+
+    `places` has bucket, node, class, size, own, and with_hub, the shingles shared with the bucket's hub. Two texts
+    share at most the lesser of their parts in the hub and the lesser of their other parts that occur elsewhere.
+    Each pair comes from the first bucket that both are in.
+    """
+    listed = places.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    x = places.withColumn("rest", F.col("size") - F.col("own") - F.col("with_hub")).join(listed, "node")
+    a, b = x.alias("x"), x.alias("y")
+    most = F.least("x.with_hub", "y.with_hub") + F.least("x.rest", "y.rest")
+    # A hundredth of a shingle makes up for rounding.
+    enough = (1 + SIMILARITY) * most + 0.01 >= SIMILARITY * (F.col("x.size") + F.col("y.size"))
+    first = F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket")
+    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") < F.col("y.class"))
+    return a.join(b, apart & enough & first).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -130,23 +166,27 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(text_key().alias("node"), "text")
     bands = stored(_bands(texts).dropDuplicates(["node"]), "bands").select("node", F.explode("bands").alias("bucket"))
-    shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(bands.join(shared, "bucket"), "buckets")
-    wanted = stored(buckets.select("node").distinct(), "candidates")
+    wanted = stored(buckets.groupBy("node").agg(F.sum("n").alias("company")), "candidates")
     texts = stored(texts.join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "texts")
 
-    centre = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", "bucket"), F.col("node").alias("b"))).alias("c")).select("bucket", "c.b")
-    spokes = buckets.join(centre, "bucket").where("node <> b").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-    links = stored(_similar(spokes, texts), "links")
+    hubs = buckets.join(wanted, "node").groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("h")).select("bucket", F.col("h.node").alias("hub"))
+    around = stored(buckets.select("bucket", "node").join(hubs, "bucket").where("node <> hub"), "around-hubs")
+    compared = stored(_overlaps(around.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), texts), "compared")
+    links = _links(compared)
     classes = connected_components(links, f"{work}/first")
 
-    placed = buckets.join(classes, "node", "left").select("bucket", "node", F.coalesce("component_id", "node").alias("class"))
+    # All were compared with the hub, so a bucket is settled once its other texts are in one class.
+    placed = around.join(classes, "node", "left").select("bucket", "node", "hub", F.coalesce("component_id", "node").alias("class"))
     split = placed.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi").select("bucket")
     left = stored(placed.join(split, "bucket"), "unsettled")
-    other = left.select("bucket", F.col("node").alias("b"), F.col("class").alias("class_b"))
-    apart = left.withColumnRenamed("node", "a").join(other, "bucket").where("class < class_b")
-    apart = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(spokes, ["a", "b"], "left_anti")
-    more = stored(_similar(apart, texts), "more-links")
+    # Hubs count too: what a text shares with its hub is not its own.
+    open_texts = left.select("node").unionByName(left.select(F.col("hub").alias("node"))).distinct()
+    own = _own_shingles(texts.join(open_texts.hint("merge"), "node", "left_semi"))
+    with_hub = compared.select(F.col("a").alias("node"), F.col("b").alias("hub"), F.col("size_a").alias("size"), F.col("both").alias("with_hub"))
+    places = stored(left.join(with_hub, ["node", "hub"]).join(own, "node", "left").fillna(0, ["own"]).drop("hub"), "places")
+    more = stored(_links(_overlaps(_open_pairs(places), texts)), "more-links")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more), f"{work}/second")
     return classes.withColumnRenamed("component_id", "class_node")
