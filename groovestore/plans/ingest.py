@@ -55,12 +55,16 @@ def prepare(landed: DataFrame, stage_folder: str | None = None) -> PreparedLoad:
     are written there and read back: the JSON is parsed once for all later
     steps and every later job starts from a short lineage on shared storage.
     """
-    spark = landed.sparkSession
-    docs = landed_page_docs(landed)
+    return prepare_pages(landed_page_docs(landed), landed, stage_folder)
+
+
+def prepare_pages(docs: DataFrame, requests: DataFrame, stage_folder: str | None = None) -> PreparedLoad:
+    """`prepare` for pages that are decoded already; `requests` has the batch_id and page of every landing."""
+    spark = docs.sparkSession
     if stage_folder:
         docs.write.mode("overwrite").parquet(f"{stage_folder}/pages")
         docs = spark.read.parquet(f"{stage_folder}/pages")
-    chain = page_chain(landed.select("batch_id", "page"), docs)
+    chain = page_chain(requests.select("batch_id", "page"), docs)
     small = False
     if stage_folder:
         chain.write.mode("overwrite").parquet(f"{stage_folder}/chain")

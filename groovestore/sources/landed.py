@@ -88,19 +88,14 @@ def landed_page_docs(landed: DataFrame) -> DataFrame:
         list_name.alias("list_name"),
         items.alias("items"),
     )
-    order = F.struct("fetched_at", "fetch_id")
-    payload = F.struct("fetched_at", "fetch_id", "pages", "list_name", "items")
-    won = decoded.groupBy("batch_id", "page").agg(F.max_by(payload, order).alias("w"))
-    return won.select(
-        "batch_id",
-        "page",
-        F.col("w.pages").alias("pages"),
-        F.col("w.list_name").alias("list_name"),
-        F.coalesce(F.size("w.items"), F.lit(0)).cast("int").alias("item_count"),
-        F.col("w.fetched_at").alias("fetched_at"),
-        F.col("w.fetch_id").alias("fetch_id"),
-        F.col("w.items").alias("items"),
-    )
+    return latest_pages(decoded.withColumn("item_count", F.coalesce(F.size("items"), F.lit(0)).cast("int")))
+
+
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """The latest landing of each (batch_id, page) among decoded pages."""
+    values = ["pages", "list_name", "item_count", "fetched_at", "fetch_id", "items"]
+    won = pages.groupBy("batch_id", "page").agg(F.max_by(F.struct(*values), F.struct("fetched_at", "fetch_id")).alias("w"))
+    return won.select("batch_id", "page", "w.*")
 
 
 def scan_landed_pages(landed: DataFrame) -> DataFrame:
