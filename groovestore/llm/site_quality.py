@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovestore.llm.tables import read_table
+from groovestore.session import new_work_dir
 
 # The classifier is fitted on at most this many labelled rows, taken in hash order of their ids.
 SAMPLE_ROWS = 20_000
+SECTION_PARTS = 32
 
 
 def surface(text: str = "text") -> list[Column]:
@@ -45,7 +47,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> list[float]:
     """Weights of `surface` for `labels` (doc_id, quality); all zero without labelled rows of both kinds."""
     marks = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    rows = docs.select("doc_id", F.array(*surface()).alias("x")).join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "x").collect()
+    # Texts are joined first, so that only those of the sample are read for their features.
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = found.select("doc_id", "quality", F.array(*surface()).alias("x")).orderBy("doc_id", "x").collect()
     y = np.array([r["quality"] for r in rows], float)
     if not 0 < y.sum() < len(y):
         return [0.0] * len(surface())
@@ -82,7 +86,10 @@ def with_quality(docs: DataFrame, labels: DataFrame, host: str = "source", secti
     w = fit_classifier(docs, labels)
     logit = sum((F.lit(a) * x for a, x in zip(w, surface(), strict=True)), F.lit(0.0))
     key = [F.coalesce(F.col(c).cast("string"), F.lit("\0")).alias(k) for c, k in ((host, "host"), (section, "section"))]
-    scored = docs.select("doc_id", *key, F.greatest(F.least(logit, F.lit(12.0)), F.lit(-12.0)).alias("evidence")).withColumn("document_score", 1 / (1 + F.exp(-F.col("evidence"))))
+    # Three passes need the evidence, which is small beside the texts it is read from.
+    path = new_work_dir(docs.sparkSession, "text-evidence")
+    docs.select("doc_id", *key, F.greatest(F.least(logit, F.lit(12.0)), F.lit(-12.0)).alias("evidence")).write.parquet(path)
+    scored = docs.sparkSession.read.parquet(path).withColumn("document_score", 1 / (1 + F.exp(-F.col("evidence"))))
 
     score = F.col("document_score")
     sections = scored.groupBy("host", "section").agg(F.count("*").alias("n"), F.sum(score).alias("total"), F.sum(score * score).alias("squares"))
@@ -94,7 +101,10 @@ def with_quality(docs: DataFrame, labels: DataFrame, host: str = "source", secti
 
     prior = F.greatest(F.least(F.col("site_score"), F.lit(1 - 1e-6)), F.lit(1e-6))
     total = F.col("evidence") + F.log(prior / (1 - prior)) - float(np.log(overall / (1 - overall)))
-    return scored.join(sections, ["host", "section"]).select(
+    # A section may hold a large part of all rows, so each is dealt to several tasks.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(SECTION_PARTS))
+    sections = sections.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SECTION_PARTS - 1)))).withColumn("part", F.col("part").cast("long"))
+    return scored.withColumn("part", part).join(sections, ["host", "section", "part"]).select(
         "doc_id", "document_score", "site_score", (1 / (1 + F.exp(-total))).alias("quality_score")
     )
 
