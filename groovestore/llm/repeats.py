@@ -109,8 +109,11 @@ def _repeated_runs(texts: DataFrame, window: int, length: int) -> DataFrame:
     return runs.join(repeated, "gram").groupBy("id", "digest").agg(F.collect_set("run").alias("runs"))
 
 
-def _later_windows(texts: DataFrame, window: int) -> DataFrame:
-    """(id, digest, runs): the windows in `runs` of `texts` whose words also start earlier."""
+def _first_windows(texts: DataFrame, window: int) -> DataFrame:
+    """(id, digest, first): of the windows in `runs` of `texts`, those whose words start nowhere earlier.
+
+    The others are the repeats. Asking for the first ones takes a single aggregation, however often a window occurs.
+    """
 
     def run(batches: _BATCH) -> _BATCH:
         for batch in batches:
@@ -126,10 +129,8 @@ def _later_windows(texts: DataFrame, window: int) -> DataFrame:
                 )
 
     windows = texts.mapInArrow(run, "id long, digest long, start long, k1 long, k2 long")
-    place = F.struct("id", "digest", "start")
-    first = windows.groupBy("k1", "k2").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = windows.join(first, ["k1", "k2"]).where(place > F.col("earliest"))
-    return later.groupBy("id", "digest").agg(F.collect_set(F.expr("start << 20 | 1")).alias("runs"))
+    first = windows.groupBy("k1", "k2").agg(F.min(F.struct("id", "digest", "start")).alias("w")).select("w.*")
+    return first.groupBy("id", "digest").agg(F.collect_set(F.expr("start << 20 | 1")).alias("first"))
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -155,15 +156,15 @@ def _search(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
         runs = _stored(_repeated_runs(candidates, window, length), "repeated-runs")
         candidates, length = texts.join(runs, ["id", "digest"]), 2 * length
     if candidates is texts:
-        candidates = texts.join(_repeated_runs(texts, window, min(SHORTEST, window)), ["id", "digest"])
-    later = _stored(_later_windows(candidates, window), "later-windows")
+        candidates = texts.join(_stored(_repeated_runs(texts, window, min(SHORTEST, window)), "repeated-runs"), ["id", "digest"])
+    first = _stored(_first_windows(candidates, window), "first-windows")
 
     def cut(batches: _BATCH) -> _BATCH:
         for batch in batches:
             for a, b in row_slices(batch.column(2)):
                 part = batch.slice(a, b - a)
                 words = split_words(part.column(2))
-                marks = np.cumsum(_mark(words, part.column(3)))
+                marks = np.cumsum(_mark(words, part.column(3)) & ~_mark(words, part.column(4)))
                 covered = marks - np.r_[np.zeros(min(window, len(marks)), np.int64), marks[:-window]] > 0
                 kept = [words.text(np.flatnonzero(~covered[words.row(i)]) + words.first[i]) for i in range(b - a)]
                 removed = [int(covered[words.row(i)].sum()) for i in range(b - a)]
@@ -173,8 +174,9 @@ def _search(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
                 )
 
     schema = "id long, digest long, n_removed long, kept string"
-    partly = texts.join(later, ["id", "digest"]).dropDuplicates(["id", "digest"]).mapInArrow(cut, schema)
-    return partly, copies
+    marked = candidates.join(first, ["id", "digest"], "left").withColumn("first", F.coalesce("first", F.array().cast("array<long>")))
+    partly = marked.dropDuplicates(["id", "digest"]).mapInArrow(cut, schema)
+    return partly.where("n_removed > 0"), copies
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
