@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from groovestore.llm.shared_files import write_file
 from groovestore.llm.tables import read_table
+from groovestore.llm.words import row_slices
 from groovestore.session import new_work_dir
 
 # The split pattern of the byte-level vocabulary.
@@ -297,8 +298,10 @@ class Codec:
             lexicon = Lexicon(np.memmap(SparkFiles.get(file), np.int32, "r")) if file else None
             vocab = vocabulary(content)
             for texts in batches:
-                ids = encode_texts(list(texts), vocab, lexicon)
-                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series([vocab.decode(i.tolist()) for i in ids], dtype=object)})
+                # Results leave in small parts, so that a batch is never held in all its forms at once.
+                for a, b in row_slices(pa.array(texts, pa.string())):
+                    ids = encode_texts(list(texts.iloc[a:b]), vocab, lexicon)
+                    yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series([vocab.decode(i.tolist()) for i in ids], dtype=object)})
 
         return both(text)
 
@@ -311,6 +314,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        # The text form of the array needs no string object per id.
+        F.sha2(F.replace(F.btrim(F.col("ids").cast("string"), F.lit("[]")), F.lit(", "), F.lit(",")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
