@@ -1,10 +1,11 @@
 """Finds documents that hold passages of a benchmark, also edited ones.
 
-The word sequences of each test item are counted over the whole corpus, and the
-rarer half of each item's become its seeds. Where a seed occurs in a document,
-the text around it is aligned with the item word by word (Smith-Waterman); the
-alignment's share of a perfect score tells how much of the item is there.
-Items are taken in blocks of bounded size, and texts never leave their task.
+Every sequence of four words of a test item is a seed. Where one occurs in a
+document, the text around it is aligned with the item word by word
+(Smith-Waterman); the alignment's share of a perfect score tells how much of the
+item is there. Seeds of common phrases cost little: a text is aligned only if it
+has enough of the item's words at all, which rules out no match. Items are taken
+in blocks of bounded size, and texts never leave their task.
 
 Case and punctuation are ignored. Items of fewer than four words, and null
 ones, match nothing.
@@ -55,23 +56,31 @@ def align(item: np.ndarray, text: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
+def _ranges(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """The integers from each start up to its stop, one range after the other."""
+    size = stop - start
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
 @dataclass
 class Items:
-    """A block of test items: their ids, word hashes, and seeds as sorted hashes with item and place."""
+    """A block of test items: item i has the id ids[i] and the word hashes words[first[i]:first[i + 1]].
+
+    `seeds` are sorted hashes, each with its item.
+    """
 
     ids: list[int | None]
-    words: list[np.ndarray]
+    words: np.ndarray
+    first: np.ndarray
     seeds: np.ndarray
     item: np.ndarray
-    place: np.ndarray
 
     @staticmethod
     def of(ids: list[int | None], texts: list[str | None]) -> Items:
         words = _plain_words(pa.array(texts, pa.string()))
         at, grams = _seeds(words)
         order = at[np.argsort(grams[at], kind="stable")]
-        item = np.searchsorted(words.first, order, "right") - 1
-        return Items(ids, [words.hashes[words.row(i)] for i in range(len(ids))], grams[order], item, order - words.first[item])
+        return Items(ids, words.hashes, words.first, grams[order], np.searchsorted(words.first, order, "right") - 1)
 
     def hits(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words of `texts`, the places where a seed starts, and the seed's hash there."""
@@ -80,71 +89,69 @@ class Items:
         found = at[np.isin(grams[at], self.seeds)] if len(self.seeds) else at[:0]
         return words, found, grams[found]
 
-    def rarer_half(self, docs: DataFrame) -> Items:
-        """Keep the seeds that are no more frequent in `docs` than the item's median seed."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for a, b in row_slices(batch.column(0)):
-                    seed, n = np.unique(self.hits(batch.column(0)[a:b])[2], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(n)], ["seed", "n"])
-
-        rows = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-        times = {r["seed"]: r["n"] for r in rows}
-        n = np.array([times.get(s, 0) for s in self.seeds.view(np.int64).tolist()], np.int64)
-        median = pd.Series(n).groupby(self.item).transform("median").to_numpy() if len(n) else n
-        kept = n <= median
-        return Items(self.ids, self.words, self.seeds[kept], self.item[kept], self.place[kept])
+    def candidates(self, seeds: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """The items that have one of `seeds` and enough words in `text` to reach LEAK_SCORE."""
+        seeds = np.unique(seeds)
+        items = np.unique(self.item[_ranges(np.searchsorted(self.seeds, seeds), np.searchsorted(self.seeds, seeds, "right"))])
+        start, stop = self.first[items], self.first[items + 1]
+        known = np.isin(self.words[_ranges(start, stop)], text)
+        size = stop - start
+        return items[np.add.reduceat(known, np.cumsum(size) - size, dtype=np.int64) >= LEAK_SCORE * size]
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, float]]:
-        """(row, item number, score) of every text and item that share a seed, with the best score."""
-        best: dict[tuple[int, int], float] = {}
+        """(row, item number, score) of every text and item that share a seed and align with at least LEAK_SCORE."""
+        out = []
         for a, b in row_slices(texts):
             words, at, seed = self.hits(texts[a:b])
-            row = np.searchsorted(words.first, at, "right") - 1
-            lo, hi = np.searchsorted(self.seeds, seed), np.searchsorted(self.seeds, seed, "right")
-            done: dict[tuple[int, int], int] = {}
-            for r, p, i, j in zip(row.tolist(), at.tolist(), lo.tolist(), hi.tolist(), strict=True):
-                for k in range(i, j):
-                    item = int(self.item[k])
-                    size = len(self.words[item])
-                    start = p - int(self.place[k])
-                    # One alignment covers all seeds that point to nearly the same start.
-                    if start <= done.get((r, item), -(10**12)):
-                        continue
-                    done[(r, item)] = start + size // 2
-                    area = words.hashes[max(start - size // 2, int(words.first[r])) : min(start + 2 * size, int(words.first[r + 1]))]
-                    key = (a + r, item)
-                    best[key] = max(best.get(key, 0.0), align(self.words[item], area))
-        return [(r, i, s) for (r, i), s in best.items()]
-
-
-def item_blocks(benchmark: DataFrame, docs: DataFrame) -> Iterator[Items]:
-    """The items of `benchmark` (item_id, text) in blocks, each with the seeds that are rare in `docs`."""
+            ends = np.searchsorted(at, words.first)
+            for r in np.flatnonzero(np.diff(ends)).tolist():
+                text = words.hashes[words.row(r)]
+                places, seeds = at[ends[r] : ends[r + 1]] - words.first[r], seed[ends[r] : ends[r + 1]]
+                for i in self.candidates(seeds, text).tolist():
+                    score = self._score(self.words[self.first[i] : self.first[i + 1]], text, places, seeds)
+                    if score >= LEAK_SCORE:
+                        out.append((a + r, i, score))
+        return out
+
+    @staticmethod
+    def _score(item: np.ndarray, text: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> float:
+        """The best alignment of `item` around those `places` of `text` where one of its seeds starts."""
+        near = places[np.isin(seeds, window_hashes(item, SEED_WORDS))]
+        # An alignment that reaches LEAK_SCORE covers at most twice the item's length.
+        reach, best = 2 * len(item), 0.0
+        for group in np.split(near, np.flatnonzero(np.diff(near) > 2 * reach) + 1):
+            area = text[max(int(group[0]) - reach, 0) : int(group[-1]) + reach]
+            if np.isin(item, area).mean() >= LEAK_SCORE:
+                best = max(best, align(item, area))
+        return best
+
+
+def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """The items of `benchmark` (item_id, text) in blocks."""
     ids, texts, held = [], [], 0
     for r in benchmark.select("item_id", "text").where("text IS NOT NULL").orderBy("item_id", "text").toLocalIterator():
         ids.append(r["item_id"])
         texts.append(r["text"])
         held += len(r["text"])
         if len(ids) >= BLOCK_ITEMS or held >= BLOCK_CHARS:
-            yield Items.of(ids, texts).rarer_half(docs)
+            yield Items.of(ids, texts)
             ids, texts, held = [], [], 0
     if ids:
-        yield Items.of(ids, texts).rarer_half(docs)
+        yield Items.of(ids, texts)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, score) of all documents and items that align with at least LEAK_SCORE.
+    """(doc_id, item_id, score) of all documents and items that share four words in a row and align with at least LEAK_SCORE.
 
     Null and empty texts match nothing; rows that repeat give repeated results.
     """
     schema = "doc_id long, item_id long, score double"
     found = docs.sparkSession.createDataFrame([], schema)
-    for items in item_blocks(benchmark, docs):
+    for items in item_blocks(benchmark):
 
         def run(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                good = [m for m in items.matches(batch.column(1)) if m[2] >= LEAK_SCORE]
+                good = items.matches(batch.column(1))
                 rows = pa.array([m[0] for m in good], pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), pa.array([items.ids[m[1]] for m in good], pa.int64()), pa.array([m[2] for m in good], pa.float64())],
@@ -158,7 +165,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` that hold no test item."""
     clean = docs
-    for items in item_blocks(benchmark, docs):
+    for items in item_blocks(benchmark):
 
         clean = clean.where(~_leaks(items)("text"))
     return clean
@@ -168,7 +175,7 @@ def _leaks(items: Items):
     @F.pandas_udf("boolean")
     def leaks(texts: pd.Series) -> pd.Series:
         out = np.zeros(len(texts), bool)
-        out[[m[0] for m in items.matches(pa.array(texts, pa.string())) if m[2] >= LEAK_SCORE]] = True
+        out[[m[0] for m in items.matches(pa.array(texts, pa.string()))]] = True
         return pd.Series(out)
 
     return leaks

@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from groovestore.llm.decontamination import align, find_leaks, without_leaks
+from groovestore.llm.decontamination import Items, align, find_leaks, without_leaks
 
 
 def brute_force(item, text):
@@ -47,3 +48,26 @@ def test_edited_copies_are_found_and_clean_documents_stay(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r[0] for r in rows if r[0] not in {w[0] for w in want})
     assert find_leaks(docs, tests.limit(0)).count() == 0 and find_leaks(docs.limit(0), tests).count() == 0
+
+
+def test_a_copy_with_a_fifth_of_its_words_edited_is_found_alone_and_beside_an_exact_one(spark):
+    # Made-up items and copies; every fifth word of a copy is changed.
+    items = [[f"w{i}x{k}" for k in range(30)] for i in range(6)]
+    edited = [" ".join("edit" if k % 5 == 4 else w for k, w in enumerate(item)) for item in items]
+    rows = [(i, f"before it {text} after it") for i, text in enumerate(edited)] + [(10 + i, " ".join(items[i])) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    want = {(i, i) for i in range(6)} | {(10 + i, i) for i in range(3)}
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, tests).collect()} == want
+    assert without_leaks(docs, tests).count() == 0
+
+
+def test_a_copy_is_aligned_in_full_wherever_its_seeds_lie():
+    # Made-up words: the item's opening also stands inside the copy, before the first seed of the copy itself.
+    item = [f"w{k}" for k in range(40)]
+    copy = ["edit" if k % 4 == 3 and k < 28 else w for k, w in enumerate(item)]
+    copy[24:28] = item[:4]
+    text = " ".join(["other"] * 50 + copy + ["other"] * 50)
+    found = Items.of([1], [" ".join(item)]).matches(pa.array([None, text]))
+    words = np.array([int(w[1:]) if w[0] == "w" else -1 for w in text.split()])
+    assert found == [(1, 0, brute_force(np.arange(40), words))]
