@@ -3,10 +3,10 @@
 Texts are compared by their sets of five-word shingles; documents whose
 Jaccard similarity is 0.8 or more belong together, and so do those that such
 links connect. ProbMinHash finds the candidates: every shingle sends a Poisson
-process of arrivals, at a rate that grows with how often it occurs, to random
-registers; each register keeps the shingle that arrives first. A process stops
-as soon as it can no longer win a register. Registers agree with the
-probability Jaccard similarity of the weighted shingles.
+process of arrivals to random registers; each register keeps the shingle that
+arrives first. A process stops as soon as it can no longer win a register. All
+shingles have the same rate, however often a text repeats them, so registers
+agree with the Jaccard similarity of the sets.
 
 Registers are hashed in bands, and texts that share a band are candidates.
 Within a bucket, all texts are first compared with its hub, the text that shares
@@ -85,9 +85,9 @@ def _bands(texts: DataFrame) -> DataFrame:
     def run(batches: _BATCH) -> _BATCH:
         for batch in batches:
             for a, b in row_slices(batch.column(1)):
-                row, value, times = shingles(split_words(batch.column(1)[a:b]))
+                row, value, _ = shingles(split_words(batch.column(1)[a:b]))
                 found, index = np.unique(row, return_inverse=True)
-                won = registers(index, value, 1 + np.log(times), len(found), BANDS * BAND_REGISTERS)
+                won = registers(index, value, np.ones(len(value)), len(found), BANDS * BAND_REGISTERS)
                 keys = np.zeros((len(found), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for k in range(BAND_REGISTERS):
                     keys = mix(keys ^ won[:, k * BANDS : (k + 1) * BANDS])

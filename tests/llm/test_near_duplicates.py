@@ -58,6 +58,18 @@ def test_classes_equal_all_pairs(spark, tmp_path):
     assert got == brute_force_classes(rows)
 
 
+def test_copies_that_repeat_a_line_more_often_are_linked(spark, tmp_path):
+    # Made-up texts: one of each pair repeats its first line 300 times, the other twice, and their ends differ.
+    rows = []
+    for i in range(40):
+        line, body = [f"line{i}x{k}" for k in range(10)], [f"body{i}x{k}" for k in range(85)]
+        rows += [line * 2 + body + [f"end{i}x{k}" for k in range(8)], line * 300 + body + [f"other{i}x{k}" for k in range(8)]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(rows)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: (r["class_id"], r["class_size"]) for r in document_classes(spark, str(tmp_path)).collect()}
+    assert got == brute_force_classes(rows) == {i: (i - i % 2, 2) for i in range(80)}
+
+
 def test_registers_estimate_probability_jaccard():
     rnd = np.random.default_rng(1)
     pool = rnd.integers(1, 2**63, 900).astype(np.uint64)
