@@ -6,9 +6,9 @@
   tags and credit count to the collector's 1-5 rating; unrated items (0 or
   null) are scored.
 * `similar_releases`: releases are grouped by their exact genre/style tag
-  profile, and profiles whose tag sets nearly match (Jaccard) are linked with
-  MinHash LSH. Similarity is computed between distinct profiles, never
-  between all releases that share a popular tag set.
+  profile, and profiles whose tag sets nearly match (Jaccard) are linked by an
+  exact join on their rarest tags. Similarity is computed between distinct
+  profiles, never between all releases that share a popular tag set.
 
 Feature vectors are hashed, so their width does not grow with the data.
 """
@@ -18,9 +18,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    CountVectorizer,
     HashingTF,
-    MinHashLSH,
     OneHotEncoder,
     RegexTokenizer,
     StringIndexer,
@@ -156,16 +154,31 @@ def tag_profiles(store: dict[str, DataFrame]) -> DataFrame:
     return per.select("release_id", F.xxhash64("tags").alias("profile_id"), "tags")
 
 
-def near_profiles(profiles: DataFrame, max_distance: float = 0.5, tables: int = 8) -> DataFrame:
-    """Pairs of distinct tag profiles with Jaccard distance at most `max_distance`."""
-    cv = CountVectorizer(inputCol="tags", outputCol="vec", binary=True, minDF=1.0).fit(profiles)
-    vec = cv.transform(profiles.where(F.size("tags") > 0))
-    lsh = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=tables, seed=11).fit(vec)
-    # The join keeps distances strictly below its threshold.
-    pairs = lsh.approxSimilarityJoin(vec, vec, max_distance + 1e-9, distCol="distance")
-    return pairs.select(
-        F.col("datasetA.profile_id").alias("a"), F.col("datasetB.profile_id").alias("b"), "distance"
-    ).where(F.col("a") != F.col("b"))
+def near_profiles(profiles: DataFrame, max_distance: float = 0.5) -> DataFrame:
+    """All pairs of distinct tag profiles that share a tag and have Jaccard distance at most `max_distance`.
+
+    Two such profiles share a certain part of their tags, so they also share one of the rarest tags of each.
+    """
+    tags = profiles.select("profile_id", F.explode("tags").alias("tag"))
+    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    ranked = tags.join(counts, "tag").groupBy("profile_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("n", "tag"))), lambda x: x["tag"]).alias("tags")
+    )
+    size = F.size("tags")
+    # The small amounts here and below make up for rounding.
+    shared = F.ceil((1 - max_distance) * size - 1e-9).cast("int")
+    rarest = ranked.withColumn("rarest", F.slice("tags", F.lit(1), F.least(size, size - shared + 1)))
+    keyed = rarest.withColumn("tag", F.explode("rarest"))
+    # Each pair comes from the first of the rarest tags that both have.
+    first = F.array_intersect("x.rarest", "y.rarest")[0] == F.col("x.tag")
+    both = F.size(F.array_intersect("x.tags", "y.tags"))
+    distance = 1 - both / (F.size("x.tags") + F.size("y.tags") - both)
+    return (
+        keyed.alias("x")
+        .join(keyed.alias("y"), (F.col("x.tag") == F.col("y.tag")) & (F.col("x.profile_id") != F.col("y.profile_id")) & first)
+        .select(F.col("x.profile_id").alias("a"), F.col("y.profile_id").alias("b"), distance.alias("distance"))
+        .where(F.col("distance") <= max_distance + 1e-9)
+    )
 
 
 def similar_releases(spark: SparkSession, folder: str) -> DataFrame:
