@@ -105,3 +105,8 @@ def over_utf16_limit(c: Column, limit: int) -> Column:
         .when(n * 2 <= F.lit(limit), F.lit(False))
         .otherwise(utf16_length(c) > F.lit(limit))
     )
+
+
+def folded_tag(c: Column) -> Column:
+    """What all spellings of a tag have in common: lower case, no spaces around it."""
+    return F.lower(F.btrim(c, F.lit(" ")))

@@ -1,12 +1,12 @@
 """Store checks: declared constraints, load sanity and column profiles.
 
-Each table is scanned once per check family: one aggregate computes every
-not-null and length count, one grouped count finds repeated keys.
+Constraints are checked in one pass per table, after a grouped count found its
+repeated keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,56 +21,38 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _checks(table: str) -> dict[str, object]:
-    """check_name -> predicate marking an offending row (key checks excluded)."""
+def _checks(table: str) -> dict[str, Column]:
+    """check_name -> predicate marking an offending row of a table joined with its repeated keys."""
     out = {f"not_null:{c}": F.col(c).isNull() for c in STORE_NOT_NULL[table]}
     out.update({f"max_length:{c}": over_utf16_limit(F.col(c), n) for c, n in TEXT_LIMITS[table].items()})
-    return out
+    return out | {"unique_key": F.col("_times").isNotNull()}
 
 
-def _repeated_key_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows whose key value occurs more than once."""
-    w_counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return df.join(w_counts.select(*key), [df[k].eqNullSafe(w_counts[k]) for k in key], "left_semi")
+def repeated_keys(df: DataFrame, table: str) -> DataFrame:
+    """Key values that occur more than once; null counts as a value. Only the keys are shuffled."""
+    return df.groupBy(*STORE_KEYS[table]).agg(F.count(F.lit(1)).alias("_times")).where("_times > 1")
 
 
-def check_constraints(store: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, check_name, violations) for every table and applicable check."""
-    parts = []
-    for t in STORE_TABLES:
-        df = store[t]
-        checks = _checks(t)
-        counts = df.agg(*[F.count_if(p).alias(name) for name, p in checks.items()])
-        stack = ", ".join(f"'{name}', `{name}`" for name in checks)
-        parts.append(
-            counts.select(F.expr(f"stack({len(checks)}, {stack}) AS (check_name, violations)")).select(
-                F.lit(t).alias("table_name"), "check_name", F.col("violations").cast("bigint")
-            )
-        )
-        key = STORE_KEYS[t]
-        dup = (
-            df.groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("violations"))
-        )
-        parts.append(
-            dup.select(F.lit(t).alias("table_name"), F.lit("unique_key").alias("check_name"),
-                       F.col("violations").cast("bigint"))
-        )
-    return _union_all(parts)
+def offending_rows(df: DataFrame, repeated: DataFrame, table: str) -> DataFrame:
+    """(table_name, check_name, row_json): the rows that fail a declared constraint, once for each that they fail.
 
+    All checks are made in one pass over the table. `repeated` has what `repeated_keys` gave.
+    """
+    same_key = [df[k].eqNullSafe(repeated[k]) for k in STORE_KEYS[table]]
+    rows = df.join(repeated, same_key, "left").select(*[df[c] for c in df.columns], "_times")
+    failed = F.array_compact(F.array(*[F.when(p, F.lit(name)) for name, p in _checks(table).items()]))
+    row = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    return rows.where(F.size(failed) > 0).select(F.lit(table).alias("table_name"), F.explode(failed).alias("check_name"), row.alias("row_json"))
 
-def constraint_violations(store: dict[str, DataFrame]) -> DataFrame:
-    """The offending rows themselves: (table_name, check_name, row as JSON)."""
-    parts = []
-    for t in STORE_TABLES:
-        df = store[t]
-        row = F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json")
-        for name, p in _checks(t).items():
-            parts.append(df.where(p).select(F.lit(t).alias("table_name"), F.lit(name).alias("check_name"), row))
-        dups = _repeated_key_rows(df, STORE_KEYS[t])
-        parts.append(dups.select(F.lit(t).alias("table_name"), F.lit("unique_key").alias("check_name"), row))
-    return _union_all(parts)
+
+def violation_counts(offending: DataFrame) -> DataFrame:
+    """(table_name, check_name, violations) for every table and applicable check, 0 included."""
+    every = [(t, name) for t in STORE_TABLES for name in _checks(t)]
+    found = offending.groupBy("table_name", "check_name").agg(F.count(F.lit(1)).alias("n"))
+    checks = offending.sparkSession.createDataFrame(every, "table_name string, check_name string")
+    return checks.join(found, ["table_name", "check_name"], "left").select(
+        "table_name", "check_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 # (check, child table, child columns, parent table, parent columns)

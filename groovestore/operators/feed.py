@@ -37,6 +37,9 @@ TAG_TEXT_LIMIT = 128
 
 SEQ = ["batch_id", "page", "pos"]
 
+# What is known of the landing that an item came with.
+LANDING = ["part", "landing", "batch_id", "page", "fetched_at", "fetch_id", "pages", "list_name", "item_count"]
+
 
 def _artist_entries(item: Column) -> Column:
     """Artist entries with a present id, as structs keeping their list position."""
@@ -80,30 +83,21 @@ def complete_runs(chain: DataFrame) -> DataFrame:
     return chain.where(F.col("complete")).select("batch_id", "last_page")
 
 
-def item_feed(docs: DataFrame, chain: DataFrame, broadcast_runs: bool = False) -> DataFrame:
-    """Typed item occurrences of every complete run, with the first broken
+def typed_items(landings: DataFrame) -> DataFrame:
+    """The items of decoded landings as typed columns, with the first broken
     store constraint (if any) in `bad_reason`.
 
-    `docs` are the winning page documents, `chain` the page chain per run.
-    With `broadcast_runs` (the run count was measured to be small) the pages
-    are filtered against a broadcast run list instead of being shuffled.
+    Each row repeats the values of its landing. A landing without items has one row with a null `pos`.
     """
-    runs = complete_runs(chain)
-    if broadcast_runs:
-        runs = F.broadcast(runs)
-    exploded = (
-        docs.join(runs, "batch_id")
-        .where((F.col("page") >= 1) & (F.col("page") <= F.col("last_page")))
-        .select("batch_id", "page", F.posexplode("items").alias("pos", "it"))
-        .select("batch_id", "page", "pos", F.try_variant_get("it", "$", ITEM_DOCUMENT).alias("item"))
+    exploded = landings.select(*LANDING, F.posexplode_outer("items").alias("pos", "it")).select(
+        *LANDING, "pos", F.try_variant_get("it", "$", ITEM_DOCUMENT).alias("item")
     )
     it = F.col("item")
     bi = it["basic_information"]
     folder_v = it["folder_id"]
     rating_v = it["rating"]
     fields = exploded.select(
-        "batch_id",
-        "page",
+        *LANDING,
         F.col("pos").cast("int").alias("pos"),
         coerce_id(it["id"]).alias("collection_instance_id"),
         coerce_id(bi["id"]).alias("release_id"),
@@ -123,6 +117,7 @@ def item_feed(docs: DataFrame, chain: DataFrame, broadcast_runs: bool = False) -
         _artist_entries(it).alias("artists"),
         _tags(it, "genres").alias("genres"),
         _tags(it, "styles").alias("styles"),
+        bi["formats"].alias("formats"),
     )
     too_long = _any_true(
         [over_utf16_limit(F.col(c), n) for c, n in ITEM_TEXT_LIMITS.items()]
@@ -144,11 +139,33 @@ def item_feed(docs: DataFrame, chain: DataFrame, broadcast_runs: bool = False) -
     return fields.withColumn("bad_reason", reason).drop("folder_bad", "rating_bad")
 
 
+def landings_of(items: DataFrame) -> DataFrame:
+    """One row per landing of `typed_items`."""
+    return items.where("pos IS NULL OR pos = 0").select(*LANDING)
+
+
+def fed_pages(pages: DataFrame, chain: DataFrame) -> DataFrame:
+    """(part, landing) of the pages that make up complete runs."""
+    on_chain = (F.col("page") >= 1) & (F.col("page") <= F.col("last_page"))
+    return pages.join(complete_runs(chain), "batch_id").where(on_chain).select("part", "landing")
+
+
+def item_feed(items: DataFrame, fed: DataFrame) -> DataFrame:
+    """The items of the fed pages."""
+    kept = [c for c in items.columns if c not in LANDING or c in SEQ]
+    return items.where("pos IS NOT NULL").join(fed, ["part", "landing"], "left_semi").select(*kept)
+
+
 def quarantined(feed: DataFrame) -> DataFrame:
     """Item occurrences that would break a store constraint, with the first rule failed."""
     return feed.where(F.col("bad_reason").isNotNull()).select(*SEQ, F.col("bad_reason").alias("reason"))
 
 
+def valid_items(feed: DataFrame) -> DataFrame:
+    """Item occurrences that break no store constraint."""
+    return feed.where(F.col("bad_reason").isNull())
+
+
 def applied_runs(chain: DataFrame, feed: DataFrame) -> DataFrame:
     """Runs the load applies: complete chain and no quarantined item."""
     bad = feed.where(F.col("bad_reason").isNotNull()).select("batch_id").distinct()
@@ -220,6 +237,31 @@ def explode_styles(feed: DataFrame) -> DataFrame:
     return _explode_tags(feed, "styles", "style_name")
 
 
+def explode_formats(feed: DataFrame) -> DataFrame:
+    """One row per format object of each fed item: its place in the list, name, quantity and descriptions.
+
+    A member of another type than expected is null; texts are kept as sent.
+    """
+
+    def text(v):
+        return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+    entry = F.col("entry")
+    listed = F.try_variant_get(F.try_variant_get(entry, "$.descriptions", "variant"), "$", "array<variant>")
+    return (
+        feed.select(*SEQ, "release_id", F.posexplode(F.try_variant_get("formats", "$", "array<variant>")).alias("position", "entry"))
+        .where(F.schema_of_variant("entry").startswith("OBJECT"))
+        .select(
+            *SEQ,
+            "release_id",
+            "position",
+            text(F.try_variant_get(entry, "$.name", "variant")).alias("format_name"),
+            coerce_id(F.try_variant_get(entry, "$.qty", "variant")).alias("quantity"),
+            F.filter(F.transform(listed, text), lambda d: d.isNotNull()).alias("descriptions"),
+        )
+    )
+
+
 def feed_repeats(feed: DataFrame) -> DataFrame:
     """Items delivered more than once within one run."""
     return (

@@ -10,8 +10,11 @@ Two set-based forms cover every table:
 Repeated keys in the feed resolve to their last arrival with `max_by` over
 the arrival sequence, which Spark reduces map-side before the shuffle, so a
 hot key (one artist credited on a tenth of all entries) never gathers its
-rows in one task. When the source keys are measurably small they are
-broadcast and the large target is streamed without being shuffled.
+rows in one task.
+
+Runs may also come late or be taken back. `merge_store` then takes the feed of
+the runs around them too, so that only what is latest is written, and
+`without_runs` gives each row of a run taken back the value it would have had.
 """
 
 from __future__ import annotations
@@ -22,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groovestore.operators import feed as fd
-from groovestore.schemas import STORE_KEYS, store_column_names
-from groovestore.session import BROADCAST_MAX_ROWS
+from groovestore.schemas import STORE_KEYS, STORE_TABLES, store_column_names
 
-CREDIT_SEQ = ["batch_id", "page", "pos", "art_pos"]
+# Tables whose rows have values besides their key: the last arrival overwrites them.
+UPSERTED = ["release", "collection_item", "artist", "release_artist"]
 
 
 def last_write_wins(rows: DataFrame, key: list[str], seq: list[str], values: list[str]) -> DataFrame:
@@ -36,42 +39,24 @@ def last_write_wins(rows: DataFrame, key: list[str], seq: list[str], values: lis
     return won.select(*key, *[F.col(f"_w.{c}").alias(c) for c in seq + values])
 
 
-def upsert(target: DataFrame, source: DataFrame, key: list[str], broadcast_keys: bool = False) -> DataFrame:
-    """Replace target rows whose key is in `source` (already one row per key)
-    and add the new keys.
-
-    With `broadcast_keys` (for a source measured to be small) the target is
-    streamed past the broadcast keys without being shuffled.
-    """
-    keys = source.select(*key)
-    if broadcast_keys:
-        keys = F.broadcast(keys)
-    kept = target.join(keys, key, "left_anti").select(*target.columns)
+def upsert(target: DataFrame, source: DataFrame, key: list[str]) -> DataFrame:
+    """Replace target rows whose key is in `source` (already one row per key) and add the new keys."""
+    kept = target.join(source.select(*key), key, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
-def insert_missing(
-    target: DataFrame,
-    source: DataFrame,
-    key: list[str],
-    broadcast_keys: bool = False,
-    target_unique: bool = True,
-) -> DataFrame:
+def insert_missing(target: DataFrame, source: DataFrame, key: list[str], unique: bool = True) -> DataFrame:
     """Add the distinct source keys the target lacks.
 
-    A target whose rows may repeat (`target_unique=False`) is reduced to one
-    row per key in the same shuffle that finds the new keys.
+    The stored keys that the source names are looked up first, so a small source is
+    broadcast to a large target instead of the target being shuffled. A target
+    that may hold a row twice (not `unique`) is shuffled once to keep one of each.
     """
+    if not unique:
+        return target.unionByName(source.select(*target.columns)).distinct()
     new = source.select(*key).distinct()
-    if not target_unique:
-        return target.select(*key).unionByName(new).distinct().select(*target.columns)
-    if broadcast_keys:
-        new = F.broadcast(new)
-        matched = target.select(*key).join(new, key, "left_semi")
-        added = new.join(matched, key, "left_anti")
-    else:
-        added = new.join(target.select(*key), key, "left_anti")
-    return target.unionByName(added.select(*target.columns))
+    known = target.select(*key).join(new, key, "left_semi")
+    return target.unionByName(new.join(known, key, "left_anti").select(*target.columns))
 
 
 def insert_missing_folded(
@@ -89,150 +74,107 @@ def insert_missing_folded(
     return target.unionByName(new.select(*target.columns))
 
 
-# --- per-table sources, each already reduced to one row per key ------------------
-
-
-def release_rows(applied: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    cols = [c for c in store_column_names("release") if c not in ("release_id", "last_updated_utc")]
-    won = last_write_wins(fd.project_release(applied), ["release_id"], fd.SEQ, cols)
-    return won.select("release_id", *cols, F.lit(run_ts).cast("timestamp_ntz").alias("last_updated_utc"))
-
-
-def collection_item_rows(applied: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    key = ["collection_instance_id"]
-    cols = ["folder_id", "release_id", "date_added", "rating", "notes"]
-    won = last_write_wins(fd.project_collection_item(applied), key, fd.SEQ, cols)
-    return won.select(*key, *cols, F.lit(run_ts).cast("timestamp_ntz").alias("last_updated_utc"))
-
+# --- what the feed says about each table -----------------------------------------------
 
-def artist_rows(applied: DataFrame) -> DataFrame:
-    won = last_write_wins(fd.explode_artist_credits(applied), ["artist_id"], CREDIT_SEQ, ["name"])
-    return won.select("artist_id", "name")
 
+def source_rows(feed: DataFrame, table: str) -> DataFrame:
+    """The feed's rows for a store table, one per occurrence, with their arrival sequence."""
+    if table == "release":
+        return fd.project_release(feed)
+    if table == "collection_item":
+        return fd.project_collection_item(feed)
+    if table in ("artist", "release_artist"):
+        return fd.explode_artist_credits(feed)
+    return fd.explode_genres(feed) if "genre" in table else fd.explode_styles(feed)
 
-def release_artist_rows(applied: DataFrame) -> DataFrame:
-    key = STORE_KEYS["release_artist"]
-    won = last_write_wins(fd.explode_artist_credits(applied), key, CREDIT_SEQ, ["join_text"])
-    return won.select(*store_column_names("release_artist"))
 
+def latest_rows(rows: DataFrame, table: str, run_ts: dt.datetime) -> DataFrame:
+    """The last of `source_rows` for each key, with its batch_id and the columns of the table."""
+    key = STORE_KEYS[table]
+    if table not in UPSERTED:
+        return rows.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
+    seq = [c for c in [*fd.SEQ, "art_pos"] if c in rows.columns]
+    values = [c for c in store_column_names(table) if c not in (*key, "last_updated_utc")]
+    won = last_write_wins(rows, key, seq, values)
+    return won.withColumn("last_updated_utc", F.lit(run_ts).cast("timestamp_ntz"))
 
-def genre_pairs(applied: DataFrame) -> DataFrame:
-    return fd.explode_genres(applied).select("release_id", "genre_name")
 
-
-def style_pairs(applied: DataFrame) -> DataFrame:
-    return fd.explode_styles(applied).select("release_id", "style_name")
-
-
-def source_bounds(applied: DataFrame) -> dict[str, int]:
-    """Upper bounds on each table's source key count, from one aggregate over
-    the feed: items bound releases and items, artist entries bound artists
-    and credits, tags bound tag values and bridge pairs."""
-    row = applied.agg(
-        F.count(F.lit(1)).alias("items"),
-        F.coalesce(F.sum(F.size("artists")), F.lit(0)).alias("credits"),
-        F.coalesce(F.sum(F.size("genres")), F.lit(0)).alias("genres"),
-        F.coalesce(F.sum(F.size("styles")), F.lit(0)).alias("styles"),
-    ).first()
-    return {
-        "release": row["items"],
-        "collection_item": row["items"],
-        "artist": row["credits"],
-        "release_artist": row["credits"],
-        "genre": row["genres"],
-        "style": row["styles"],
-        "release_genre": row["genres"],
-        "release_style": row["styles"],
-    }
+def merge_table(
+    target: DataFrame, feed: DataFrame, table: str, run_ts: dt.datetime, only: DataFrame | None = None, unique: bool = False
+) -> DataFrame:
+    """One merged table. `unique` promises that the target holds no row twice. With `only` (batch_id), the rows of those runs are merged where no later run of `feed` has their key."""
+    key = STORE_KEYS[table]
+    rows = source_rows(feed, table)
+    if only is None:
+        return upsert(target, latest_rows(rows, table, run_ts), key) if table in UPSERTED else insert_missing(target, rows, key, unique)
+    named = rows.join(only, "batch_id", "left_semi").select(*key).distinct()
+    if table not in UPSERTED:
+        return insert_missing(target, named, key, unique)
+    latest = latest_rows(rows.join(named, key, "left_semi"), table, run_ts)
+    return upsert(target, latest.join(only, "batch_id", "left_semi"), key)
 
 
 def merge_store(
     store: dict[str, DataFrame],
     applied: DataFrame,
     run_ts: dt.datetime,
-    broadcast_keys: bool | None = None,
-    target_unique: bool = False,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    only: DataFrame | None = None,
+    unique: bool = False,
     tag_collation: str | None = None,
 ) -> dict[str, DataFrame]:
     """All eight merged tables for one load of the applied feed.
 
-    `broadcast_keys=None` measures the source sizes in one job (cheap on a
-    staged feed) and broadcasts each table's source keys only when bounded by
-    `max_broadcast_rows`. `target_unique` promises that the store's value
-    tables and bridges hold each key once (true for stores this library
-    wrote); otherwise repeated rows there are folded while merging.
+    `only` (batch_id) names the runs to merge when `applied` holds others too,
+    which the store has already: a late run then overwrites nothing newer.
+    `unique` promises that no table holds a row twice, as in stores written here.
     `tag_collation` compares genre and style names under that collation
     instead of exactly.
     """
-    if broadcast_keys is None:
-        bounds = source_bounds(applied)
-        b = {t: n <= max_broadcast_rows for t, n in bounds.items()}
-    else:
-        b = {t: broadcast_keys for t in STORE_KEYS}
-    genres = genre_pairs(applied)
-    styles = style_pairs(applied)
-    u = target_unique
-    tags = {}
+    out = {t: merge_table(store[t], applied, t, run_ts, only, unique) for t in STORE_TABLES}
     if tag_collation:
-        g, st = fd.explode_genres(applied), fd.explode_styles(applied)
-        tags = {
-            "genre": insert_missing_folded(store["genre"], g, "genre_name", [], tag_collation),
-            "style": insert_missing_folded(store["style"], st, "style_name", [], tag_collation),
-            "release_genre": insert_missing_folded(
-                store["release_genre"], g, "genre_name", ["release_id"], tag_collation
-            ),
-            "release_style": insert_missing_folded(
-                store["release_style"], st, "style_name", ["release_id"], tag_collation
-            ),
-        }
-    out = {
-        "release": upsert(store["release"], release_rows(applied, run_ts), ["release_id"], b["release"]),
-        "collection_item": upsert(
-            store["collection_item"], collection_item_rows(applied, run_ts), ["collection_instance_id"],
-            b["collection_item"],
-        ),
-        "artist": upsert(store["artist"], artist_rows(applied), ["artist_id"], b["artist"]),
-        "release_artist": upsert(
-            store["release_artist"], release_artist_rows(applied), STORE_KEYS["release_artist"], b["release_artist"]
-        ),
-        "genre": insert_missing(store["genre"], genres.select("genre_name"), ["genre_name"], b["genre"], u),
-        "style": insert_missing(store["style"], styles.select("style_name"), ["style_name"], b["style"], u),
-        "release_genre": insert_missing(
-            store["release_genre"], genres, STORE_KEYS["release_genre"], b["release_genre"], u
-        ),
-        "release_style": insert_missing(
-            store["release_style"], styles, STORE_KEYS["release_style"], b["release_style"], u
-        ),
-    }
-    out.update(tags)
+        for table in ("genre", "style", "release_genre", "release_style"):
+            *others, name = STORE_KEYS[table]
+            out[table] = insert_missing_folded(store[table], source_rows(applied, table), name, others, tag_collation)
     return out
 
 
-def source_keys(applied: DataFrame) -> dict[str, DataFrame]:
-    """Per table, the distinct (batch_id, key) pairs a load's source carries."""
-    credits = fd.explode_artist_credits(applied)
-    genres = fd.explode_genres(applied)
-    styles = fd.explode_styles(applied)
-    return {
-        "release": applied.select("batch_id", "release_id"),
-        "collection_item": applied.select("batch_id", "collection_instance_id"),
-        "artist": credits.select("batch_id", "artist_id"),
-        "release_artist": credits.select("batch_id", *STORE_KEYS["release_artist"]),
-        "genre": genres.select("batch_id", "genre_name"),
-        "style": styles.select("batch_id", "style_name"),
-        "release_genre": genres.select("batch_id", "release_id", "genre_name"),
-        "release_style": styles.select("batch_id", "release_id", "style_name"),
-    }
+def rows_of_same_keys(feed: DataFrame, gone: DataFrame, table: str) -> DataFrame:
+    """The feed's rows, of all runs, for the keys that the runs `gone` (batch_id) have."""
+    key, rows = STORE_KEYS[table], source_rows(feed, table)
+    return rows.join(rows.join(gone, "batch_id", "left_semi").select(*key).distinct(), key, "left_semi")
+
+
+def touched_rows(base: DataFrame, rows: DataFrame, gone: DataFrame, table: str, run_ts: dt.datetime) -> DataFrame:
+    """The keys that change when the runs `gone` (batch_id) are taken back, and what their rows become.
+
+    `rows` are those that `rows_of_same_keys` gave. `_back` is false where no other
+    run and no row of `base`, the store before all runs, has the key.
+    """
+    key, columns = STORE_KEYS[table], store_column_names(table)
+    # A row that a later run wrote stays as it is.
+    lost = latest_rows(rows, table, run_ts).join(gone, "batch_id", "left_semi").select(*key)
+    earlier = latest_rows(rows.join(gone, "batch_id", "left_anti").join(lost, key, "left_semi"), table, run_ts).select(*columns)
+    first = base.select(*columns).join(lost, key, "left_semi").join(earlier.select(*key), key, "left_anti").distinct()
+    back = earlier.unionByName(first).withColumn("_back", F.lit(True))
+    return lost.join(back, key, "left").select(*columns, F.coalesce("_back", F.lit(False)).alias("_back"))
+
+
+def without_runs(store: dict[str, DataFrame], touched: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The store after the changes that `touched_rows` gave for each table."""
+    out = {}
+    for t, df in store.items():
+        kept = df.join(touched[t].select(*STORE_KEYS[t]), STORE_KEYS[t], "left_anti").select(*df.columns)
+        out[t] = kept.unionByName(touched[t].where("_back").select(*df.columns))
+    return out
 
 
 def change_summary(store: dict[str, DataFrame], applied: DataFrame, runs: DataFrame) -> DataFrame:
     """Per applied run and table: keys inserted (absent from the store and
     from earlier runs) and keys matched (already present)."""
     parts = []
-    for table, src in source_keys(applied).items():
+    for table in STORE_TABLES:
         key = STORE_KEYS[table]
-        per_key = src.distinct()
+        per_key = source_rows(applied, table).select("batch_id", *key).distinct()
         in_store = store[table].select(*key).distinct().withColumn("_in_store", F.lit(True))
         first = per_key.groupBy(*key).agg(F.min("batch_id").alias("_first"))
         flagged = (

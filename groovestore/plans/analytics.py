@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groovestore.functions.columns import written_date
+from groovestore.functions.columns import folded_tag, written_date
 from groovestore.plans.reports import credit_names
+from groovestore.sources.landed import is_json_document, json_document
 from groovestore.sources.store import read_shelf_store
 
 
@@ -247,8 +248,9 @@ def released_date_parts(spark: SparkSession, folder: str) -> DataFrame:
 def notes_fields(spark: SparkSession, folder: str) -> DataFrame:
     """One row per object element of each item's notes array."""
     items = _store(spark, folder)["collection_item"]
-    v = F.try_parse_json("notes")
-    arrays = items.select("collection_instance_id", v.alias("v")).where(
+    notes = F.col("notes")
+    whole = items.select("collection_instance_id", "notes", json_document(notes).alias("v")).where(is_json_document(F.col("v"), notes))
+    arrays = whole.select("collection_instance_id", F.try_variant_get("v", "$[0]", "variant").alias("v")).where(
         F.schema_of_variant("v").startswith("ARRAY")
     )
     elems = arrays.select(
@@ -394,11 +396,7 @@ GROUP BY f.kind, f.folded, f.spellings
 
 def tag_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Tag names that only differ in case or surrounding spaces."""
-    s = _store(spark, folder)
-
-    def fold(c):
-        return F.lower(F.btrim(c, F.lit(" ")))
-
+    s, fold = _store(spark, folder), folded_tag
     names = s["genre"].select(F.lit("genre").alias("kind"), F.col("genre_name").alias("name")).unionByName(
         s["style"].select(F.lit("style").alias("kind"), F.col("style_name").alias("name"))
     )

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from groovestore.operators import checks as ck
+from groovestore.plans.ingest import stored
+from groovestore.schemas import STORE_TABLES
 from groovestore.session import new_work_dir
 from groovestore.sources.store import read_shelf_store
 
@@ -34,12 +39,23 @@ UNION ALL SELECT 'orphan:style_name', count(*) FROM shelf_release_style c
 """
 
 
+def constraint_report(store: dict[str, DataFrame], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Violation counts per table and check, and the offending rows, which are written below `folder`."""
+
+    def one(t: str) -> DataFrame:
+        repeated = stored(ck.repeated_keys(store[t], t), f"{folder}/repeated_keys/{t}")
+        return stored(ck.offending_rows(store[t], repeated, t), f"{folder}/offending_rows/{t}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = reduce(DataFrame.unionByName, pool.map(one, STORE_TABLES))
+    return ck.violation_counts(rows), rows
+
+
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Violation counts per table and check; the offending rows are written
-    beside them to a violations folder."""
-    store = read_shelf_store(spark, folder)
-    ck.constraint_violations(store).write.mode("overwrite").parquet(new_work_dir(spark, "violations"))
-    return ck.check_constraints(store)
+    """Violation counts per table and check; the view `constraint_violations` has the offending rows as JSON."""
+    counts, rows = constraint_report(read_shelf_store(spark, folder), new_work_dir(spark, "constraints"))
+    rows.createOrReplaceTempView("constraint_violations")
+    return counts
 
 
 def check_load(spark: SparkSession, folder: str) -> DataFrame:

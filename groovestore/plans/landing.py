@@ -13,8 +13,7 @@ from groovestore.operators import feed as fd
 from groovestore.operators import merge as mg
 from groovestore.operators.chain import page_chain
 from groovestore.plans.ingest import DEFAULT_RUN_TS, prepare
-from groovestore.schemas import STORE_KEYS
-from groovestore.session import BROADCAST_MAX_ROWS, new_work_dir
+from groovestore.session import new_work_dir
 from groovestore.sources import landed as ld
 from groovestore.sources.store import read_shelf_store, read_table, conform
 
@@ -35,7 +34,7 @@ def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_chains(spark: SparkSession, folder: str) -> DataFrame:
     landed = _landed(spark, folder)
-    return page_chain(landed, ld.landed_page_docs(landed))
+    return page_chain(landed, ld.latest_pages(ld.valid_landings(landed)))
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +44,7 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 def staged(spark: SparkSession, folder: str):
     """The decoded load input, staged once in the shared folder so that every
     later action reads typed Parquet instead of parsing JSON again."""
-    return prepare(_landed(spark, folder), new_work_dir(spark, "staged"))
+    return prepare(_landed(spark, folder))
 
 
 def unnest_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,27 +129,8 @@ def stale_release_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merge_one(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    applied = staged(spark, folder).applied
-    store = read_shelf_store(spark, folder)
-    key = STORE_KEYS[table]
-    small = mg.source_bounds(applied)[table] <= BROADCAST_MAX_ROWS
-    run_ts = DEFAULT_RUN_TS
-    if table == "release":
-        merged = mg.upsert(store[table], mg.release_rows(applied, run_ts), key, small)
-    elif table == "collection_item":
-        merged = mg.upsert(store[table], mg.collection_item_rows(applied, run_ts), key, small)
-    elif table == "artist":
-        merged = mg.upsert(store[table], mg.artist_rows(applied), key, small)
-    elif table == "release_artist":
-        merged = mg.upsert(store[table], mg.release_artist_rows(applied), key, small)
-    elif table == "genre":
-        merged = mg.insert_missing(store[table], mg.genre_pairs(applied).select("genre_name"), key, small, False)
-    elif table == "style":
-        merged = mg.insert_missing(store[table], mg.style_pairs(applied).select("style_name"), key, small, False)
-    elif table == "release_genre":
-        merged = mg.insert_missing(store[table], mg.genre_pairs(applied), key, small, False)
-    else:
-        merged = mg.insert_missing(store[table], mg.style_pairs(applied), key, small, False)
+    target = read_shelf_store(spark, folder)[table]
+    merged = mg.merge_table(target, staged(spark, folder).applied, table, DEFAULT_RUN_TS)
     out = new_work_dir(spark, f"merged-{table}")
     conform(merged, table).write.mode("overwrite").parquet(out)
     return read_table(spark, out, table)

@@ -144,7 +144,7 @@ ITEM_DOCUMENT = (
     "struct<id: variant, folder_id: variant, date_added: string, rating: variant, notes: variant, "
     "basic_information: struct<id: variant, title: string, year: variant, country: string, "
     "released: string, thumb: string, cover_image: string, resource_url: string, "
-    "artists: array<variant>, genres: array<string>, styles: array<string>>>"
+    "artists: array<variant>, genres: array<string>, styles: array<string>, formats: variant>>"
 )
 
 # Declared shape of one artist credit inside an item.

@@ -7,10 +7,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Largest number of rows a join side may have to be broadcast. Broadcasting is
-# only chosen after an upper bound on that side's row count has been measured.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def build_session(
     app: str = "groovestore",

@@ -9,7 +9,7 @@ larger fetch_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groovestore.schemas import LANDED_PAGES, PAGE_DOCUMENT
@@ -21,6 +21,11 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in LANDED_PAGES.fields])
 
 
+def read_all_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The landings of a folder: those of the earlier and of the later fetch runs."""
+    return read_landed(spark, f"{folder}/landed_pages.parquet").unionByName(read_landed(spark, f"{folder}/later_pages.parquet"))
+
+
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Read landed responses kept as files, one response per file, under
     `root/batch=<n>/page=<n>/`.
@@ -52,59 +57,71 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _item_list(doc) -> tuple:
-    """(list_name, items): the first non-empty array of `releases`, then `results`."""
-    releases = doc["releases"]
-    results = doc["results"]
-    use_releases = F.coalesce(F.size(releases) > 0, F.lit(False))
-    use_results = F.coalesce(F.size(results) > 0, F.lit(False))
-    name = F.when(use_releases, F.lit("releases")).when(use_results, F.lit("results"))
-    items = F.when(use_releases, releases).when(use_results, results)
-    return name, items
+def json_document(body: Column) -> Column:
+    """A text column as VARIANT; null unless the whole text is one JSON value.
+
+    Spark's parser stops at the end of the first value and ignores what
+    follows. The text is therefore parsed as the first element of a list whose
+    second is the text's own hash: trailing text hides or moves the hash, which
+    `is_json_document` looks for. An object may repeat a member; the last counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
+
+
+def is_json_document(document: Column, body: Column) -> Column:
+    """True where `document`, as `json_document` gave it, holds all of `body`."""
+    return F.coalesce(F.try_variant_get(document, "$[1]", "bigint") == F.xxhash64(body), F.lit(False))
 
 
-def landed_page_docs(landed: DataFrame) -> DataFrame:
-    """One row per (batch_id, page) that has a landing, with its decoded items.
+def valid_landings(landed: DataFrame, part: int = 0) -> DataFrame:
+    """Every landing with its pagination and items; failed and unparsable rows are dropped.
 
-    Columns: batch_id, page, pages, list_name, item_count, fetched_at,
-    fetch_id, items (array<variant>, null when the page carries no items).
-    Failed and unparsable rows are dropped before the shuffle; the winner is
-    chosen with a partial (map-side) aggregate, so repeated landings of a page
-    cost one shuffled copy per map task at most.
+    Columns: part, landing (together the key of a row), batch_id, page,
+    fetched_at, fetch_id, pages, list_name, item_count, items (array<variant>,
+    null when the page carries none). `part` tells apart landings that are
+    decoded at different times and kept together.
     """
-    ok = (
-        landed.where(F.col("status") == 200)
-        .select("batch_id", "page", "fetched_at", "fetch_id", F.try_parse_json("body").alias("json"))
-        .where(F.col("json").isNotNull())
-        .select("batch_id", "page", "fetched_at", "fetch_id", F.try_variant_get("json", "$", PAGE_DOCUMENT).alias("doc"))
+    # The row number keeps the filter above the projection, so that a body is parsed once.
+    parsed = landed.where(F.col("status") == 200).select(
+        F.monotonically_increasing_id().alias("landing"),
+        "batch_id", "page", "fetched_at", "fetch_id", "body", json_document(F.col("body")).alias("json"),
     )
-    list_name, items = _item_list(F.col("doc"))
-    decoded = ok.select(
-        "batch_id",
-        "page",
-        "fetched_at",
-        "fetch_id",
-        F.try_variant_get(F.col("doc.pagination.pages"), "$", "int").alias("pages"),
-        list_name.alias("list_name"),
-        items.alias("items"),
+    doc = parsed.where(is_json_document(F.col("json"), F.col("body"))).select(
+        "landing", "batch_id", "page", "fetched_at", "fetch_id", F.try_variant_get("json", "$[0]", PAGE_DOCUMENT).alias("doc")
     )
-    return latest_pages(decoded.withColumn("item_count", F.coalesce(F.size("items"), F.lit(0)).cast("int")))
+    releases, results = F.col("doc.releases"), F.col("doc.results")
+    name = F.when(F.size(releases) > 0, "releases").when(F.size(results) > 0, "results")
+    return doc.select(
+        F.lit(part).alias("part"), "landing", "batch_id", "page", "fetched_at", "fetch_id",
+        F.try_variant_get("doc.pagination.pages", "$", "int").alias("pages"),
+        name.alias("list_name"),
+        F.when(name == "releases", releases).when(name == "results", results).alias("items"),
+    ).withColumn("item_count", F.coalesce(F.size("items"), F.lit(0)).cast("int"))
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """The latest landing of each (batch_id, page) among decoded pages."""
-    values = ["pages", "list_name", "item_count", "fetched_at", "fetch_id", "items"]
-    won = pages.groupBy("batch_id", "page").agg(F.max_by(F.struct(*values), F.struct("fetched_at", "fetch_id")).alias("w"))
-    return won.select("batch_id", "page", "w.*")
+def latest_pages(landings: DataFrame) -> DataFrame:
+    """The latest landing of each (batch_id, page), without its items: only these few values are shuffled."""
+    values = ["pages", "list_name", "item_count", "fetched_at", "fetch_id", "part", "landing"]
+    latest = F.max_by(F.struct(*values), F.struct("fetched_at", "fetch_id", "part", "landing"))
+    return landings.groupBy("batch_id", "page").agg(latest.alias("w")).select("batch_id", "page", "w.*")
 
 
 def scan_landed_pages(landed: DataFrame) -> DataFrame:
     """One row per usable page: its pagination, the item list used and its size."""
-    return landed_page_docs(landed).select(
+    return latest_pages(valid_landings(landed)).select(
         "batch_id", "page", "pages", "list_name", "item_count", "fetched_at"
     )
 
 
+def with_validity(landed: DataFrame) -> DataFrame:
+    """Landed rows without their bodies; `valid` marks those with status 200 and a JSON document."""
+    body = F.when(F.col("status") == 200, F.col("body"))
+    return landed.select(
+        "batch_id", "fetch_id", "page", "status", "fetched_at", is_json_document(json_document(body), body).alias("valid")
+    )
+
+
 def fetch_health(landed: DataFrame) -> DataFrame:
     """Per fetch run: attempts, repeats, failures, cut-off bodies, usable pages
     and the first and last landing time.
@@ -113,14 +130,7 @@ def fetch_health(landed: DataFrame) -> DataFrame:
     (batch_id, fetch_id); a hot batch spreads over its many fetch ids.
     """
     per_landing = (
-        landed.select(
-            "batch_id",
-            "fetch_id",
-            "page",
-            "status",
-            "fetched_at",
-            ((F.col("status") == 200) & F.try_parse_json("body").isNotNull()).alias("valid"),
-        )
+        with_validity(landed)
         .groupBy("batch_id", "fetch_id", "page", "status")
         .agg(
             F.count(F.lit(1)).alias("copies"),

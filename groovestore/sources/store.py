@@ -32,6 +32,8 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+RUN_SCHEMA = "batch_id long, digest string, part long, applied boolean, excluded boolean"
+
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Cast and order columns to the declared schema of `table`."""
@@ -129,6 +131,25 @@ class VersionedStore:
         rows = self.commits().orderBy(F.col("version").desc()).limit(1).collect()
         return rows[0].asDict() if rows else None
 
+    def next_version(self) -> int:
+        last = self.last_commit()
+        return 1 if last is None else last["version"] + 1
+
+    def runs_folder(self, version: int) -> str:
+        return f"{self.root}/runs/v={version}"
+
+    def runs(self, version: int | None = None) -> DataFrame:
+        """The fetch runs that a version knows: batch_id, a digest of their landings, the part that holds
+        their items, whether they are applied, and whether they are excluded for good."""
+        version = version or self.next_version() - 1
+        if not version or not path_exists(self.spark, self.runs_folder(version)):
+            return self.spark.createDataFrame([], RUN_SCHEMA)
+        return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_folder(version))
+
+    def excluded_runs(self) -> list[int]:
+        """The runs that were undone, one number for each."""
+        return [r["batch_id"] for r in self.runs().where("excluded").select("batch_id").collect()]
+
     def tables(self, version: int | None = None) -> dict[str, DataFrame]:
         if version is None:
             last = self.last_commit()

@@ -22,9 +22,9 @@ ITEM_LIMITS = {"title": 512, "country": 128, "released": 64, "thumb_url": 1024,
 ARTIST_LIMITS = {"name": 512, "role": 256, "join_text": 64, "anv": 512}
 
 
-def landed_rows(folder: str) -> list[dict]:
-    con = duckdb.connect()
-    cur = con.execute(f"SELECT * FROM read_parquet('{folder}/landed_pages.parquet')")
+def landed_rows(folder: str, tables: tuple[str, ...] = ("landed_pages",)) -> list[dict]:
+    files = [f"{folder}/{t}.parquet" for t in tables]
+    cur = duckdb.connect().execute("SELECT * FROM read_parquet(?, union_by_name = true)", [files])
     cols = [d[0] for d in cur.description]
     return [dict(zip(cols, r)) for r in cur.fetchall()]
 
@@ -159,6 +159,7 @@ def feed(rows):
                 "notes": None if notes is None else json.dumps(notes, ensure_ascii=False, sort_keys=True,
                                                                separators=(",", ":")),
                 "artists": artists, "genres": tags("genres"), "styles": tags("styles"),
+                "raw": it, "formats": bi.get("formats"),
             }
             reason = None
             if row["collection_instance_id"] is None:

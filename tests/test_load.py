@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 import golden
 from groovestore.operators import feed as fd
 from groovestore.operators import merge as mg
-from groovestore.plans import ingest, reports
+from groovestore.plans import ingest, landing, reports
 from groovestore.schemas import LANDED_PAGES, STORE_TABLES
+from groovestore.sources.landed import fetch_health
 from groovestore.sources.store import VersionedStore, empty_store, write_tables
 
 RUN = dt.datetime(2024, 4, 1)
@@ -58,6 +59,17 @@ def test_failed_and_cut_off_landings_are_ignored(spark):
     assert table_sets(merged) == golden.EXPECTED
 
 
+def test_only_whole_documents_are_json(spark):
+    # Made-up bodies: text after the document, repeated members, white space around it.
+    good, bad = ['{"releases":[],"releases":[{"id":1}]}', ' {"a": [7.0, "]"]} \n', "null"], [
+        '{"a":1} junk', '{"a":1}}', '{"a":1}] junk', '{"a":1},{"b":2}', '{"a":1},', "", " ", '{"a"']
+    rows = [(i, 1, i, golden.T0, 200, body) for i, body in enumerate(good + bad)]
+    pages = landing.ld.scan_landed_pages(landed_df(spark, rows))
+    assert sorted((r["page"], r["item_count"]) for r in pages.collect()) == [(0, 1), (1, 0), (2, 0)]
+    health = fetch_health(landed_df(spark, rows)).first()
+    assert (health["usable_pages"], health["unparsable"]) == (len(good), len(bad))
+
+
 def test_missing_page_rejects_the_run(spark):
     rows = golden.landed(pages=(golden.PAGE_1,))
     prep = ingest.prepare(landed_df(spark, rows))
@@ -117,18 +129,17 @@ def test_reload_is_idempotent_and_runs_compose(spark, scratch):
     assert any(r[0] == 101 for r in a["collection_item"])
 
 
-def test_resume_after_stop_and_half_written_version(spark, scratch):
-    b1 = golden.landed(batch_id=1)
+def test_resume_after_stop_and_half_written_run(spark, scratch):
     p = {"pagination": {"pages": 1}, "releases": [
         {"id": 106, "basic_information": {"id": 50, "title": "Late", "genres": ["Dub"]}}]}
-    rows = landed_df(spark, b1 + golden.landed(batch_id=2, pages=(p,)))
+    first, second = golden.landed(batch_id=1), golden.landed(batch_id=2, pages=(p,))
+    rows = landed_df(spark, first + second)
     full = ingest.ingest(rows, empty_store(spark), f"{scratch}/full", RUN)
     root = f"{scratch}/resumed"
     vs = ingest.ingest_resumable(rows, empty_store(spark), root, RUN, stop_after_runs=1)
-    assert vs.last_commit()["last_batch_id"] == 1
-    # A stop while writing the next version leaves an uncommitted partial folder.
-    write_tables({"release": vs.tables()["release"].limit(1)}, vs.data_folder(2))
-    assert vs.last_commit()["version"] == 1
+    assert vs.last_commit() is None and spark.read.parquet(f"{root}/recorded_runs").count() == 1
+    # A stop while writing run 2 leaves items without a record of the run.
+    ingest.decode(landed_df(spark, first), f"{root}/landings", 2)
     vs = ingest.ingest_resumable(rows, empty_store(spark), root, RUN)
     assert vs.last_commit()["last_batch_id"] == 2
     assert table_sets(vs.tables(), False) == table_sets(full.tables(), False)
@@ -136,15 +147,25 @@ def test_resume_after_stop_and_half_written_version(spark, scratch):
     assert again.last_commit()["version"] == vs.last_commit()["version"]
 
 
+def test_resumed_load_takes_a_lower_run_that_came_late(spark, scratch):
+    p = {"pagination": {"pages": 1}, "releases": [
+        {"id": 103, "basic_information": {"id": 10, "title": "Newer", "genres": ["Dub"]}}]}
+    first, second = golden.landed(batch_id=1), golden.landed(batch_id=2, pages=(p,))
+    ingest.ingest_resumable(landed_df(spark, second), empty_store(spark), f"{scratch}/resumed", RUN)
+    vs = ingest.ingest_resumable(landed_df(spark, first + second), empty_store(spark), f"{scratch}/resumed", RUN)
+    full = ingest.ingest(landed_df(spark, first + second), empty_store(spark), f"{scratch}/full", RUN)
+    assert table_sets(vs.tables(), False) == table_sets(full.tables(), False)
+
+
 def test_store_keys_stay_unique(spark, data_dir, scratch):
-    from groovestore.operators.checks import check_constraints
+    from groovestore.plans.checks import constraint_report
     from groovestore.sources.landed import read_landed
     from groovestore.sources.store import read_shelf_store
 
     folder = f"{data_dir}/odd"
     vs = ingest.ingest(read_landed(spark, f"{folder}/landed_pages.parquet"), read_shelf_store(spark, folder),
                        f"{scratch}/store", RUN)
-    viol = check_constraints(vs.tables()).where((F.col("check_name") == "unique_key") & (F.col("violations") > 0))
+    viol = constraint_report(vs.tables(), f"{scratch}/checks")[0].where((F.col("check_name") == "unique_key") & (F.col("violations") > 0))
     assert viol.count() == 0
     before = read_shelf_store(spark, folder)
     for t in STORE_TABLES:
@@ -171,14 +192,40 @@ def test_landed_files_source(spark, scratch):
     assert table_sets(mg.merge_store(empty_store(spark), prep.applied, RUN)) == golden.EXPECTED
 
 
-def test_incremental_load_reads_only_new_runs(spark, scratch):
+def test_changed_runs_load_in_their_place(spark, scratch):
+    def run(batch_id, title, page_count=1):
+        doc = {"pagination": {"pages": page_count}, "releases": [
+            {"id": 103, "folder_id": batch_id, "basic_information": {
+                "id": 10, "title": title, "genres": [title], "artists": [{"id": 1, "name": title}]}}]}
+        return golden.landed(batch_id=batch_id, pages=(doc,))
+
+    base = ingest.ingest(landed_df(spark, golden.landed(batch_id=1)), empty_store(spark), f"{scratch}/base", RUN).tables()
+    # Run 3 is applied first; then run 2 arrives, and run 3 gets another landing of its page.
+    root, landed = f"{scratch}/inc", run(3, "Third")
+    repaired = [(900, 3, 1, golden.T0 + dt.timedelta(days=1), 200, run(3, "Third, repaired")[0][5])]
+    for arrival in ([], run(2, "Second"), repaired, run(4, "Fourth", page_count=2)):
+        landed = landed + arrival
+        vs = ingest.load_changes(landed_df(spark, landed), base, root, RUN)
+        whole = mg.merge_store(base, ingest.prepare(landed_df(spark, landed)).applied, RUN)
+        assert table_sets(vs.tables(), False) == table_sets(whole, False)
+    assert vs.runs().where("applied").count() == 2
+    assert ingest.load_changes(landed_df(spark, landed), base, root, RUN).last_commit() == vs.last_commit()
+
+
+def test_undone_run_stays_out(spark, scratch):
     p = {"pagination": {"pages": 1}, "releases": [
-        {"id": 106, "basic_information": {"id": 50, "title": "Late", "genres": ["Dub"]}}]}
-    rows = landed_df(spark, golden.landed(batch_id=1) + golden.landed(batch_id=2, pages=(p,)))
-    whole = ingest.ingest(rows, empty_store(spark), f"{scratch}/whole", RUN)
-    inc = ingest.ingest(rows.where("batch_id = 1"), empty_store(spark), f"{scratch}/inc", RUN)
-    inc = ingest.ingest(rows, inc.tables(), inc.root, RUN, after_batch_id=1)
-    assert table_sets(inc.tables(), False) == table_sets(whole.tables(), False)
+        {"id": 103, "basic_information": {"id": 10, "title": "Wrong", "genres": ["Dub"], "artists": [{"id": 1, "name": "?"}]}}]}
+    first, wrong = golden.landed(batch_id=1), golden.landed(batch_id=2, pages=(p,))
+    rows, base = landed_df(spark, first + wrong), empty_store(spark)
+    vs = ingest.ingest(rows, base, f"{scratch}/store", RUN)
+    touched = ingest.undo_run(vs, base, 2, RUN)
+    assert table_sets(vs.tables()) == golden.EXPECTED
+    assert [r["genre_name"] for r in touched["genre"].where("NOT _back").collect()] == ["Dub"]
+    assert ingest.load_changes(rows, base, vs.root, RUN).last_commit()["version"] == 2
+    ingest.ingest(rows, base, vs.root, RUN)
+    assert table_sets(vs.tables()) == golden.EXPECTED and vs.excluded_runs() == [2]
+    ingest.undo_run(vs, base, 1, RUN)
+    assert all(not rows for rows in table_sets(vs.tables()).values())
 
 
 def test_tag_collation_keeps_first_spelling(spark):
