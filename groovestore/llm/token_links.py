@@ -6,16 +6,14 @@ vocabularies end a token cut a text into groups. Over a corpus, the number of
 documents that link two ids tells how well they match, for example to carry
 embeddings from one vocabulary to the other.
 
-Corpora hold many copies, so each distinct text is aligned once and counts as
-often as it occurs. Within a text the work is done word by word: both
-vocabularies always end a token before a space between two visible characters,
-so a word has the same tokens and links wherever it stands.
+Corpora hold many copies, so each distinct text is encoded and aligned once and
+counts as often as it occurs. All texts of a slice are aligned together with
+numpy: laid end to end, the two encodings are two ways to cut the same bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,60 +31,79 @@ from groovestore.llm.token_counts import default_model, pieces
 from groovestore.llm.words import row_slices
 from groovestore.session import new_work_dir
 
-KEPT_WORDS = 200_000
 # An id pair is one number: the A id times this, plus the B id.
 PAIR_BASE = 1 << 20
-
-_BETWEEN_WORDS = re.compile(r"(?<=[^ ▁]) (?=\S)")
-_LOOSE_SPACE = re.compile(r"\A | (?:\s|\Z)")
 _BATCH = Iterator[pa.RecordBatch]
 
 
+def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows in one array, and where each row ends."""
+    ends = np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))
+    return np.fromiter((i for row in rows for i in row), np.int64, int(ends[-1]) if len(ends) else 0), ends
+
+
+def _bytes_at(parts: pa.Array, ids: np.ndarray, ends: np.ndarray) -> list[memoryview]:
+    """For each row that ends at `ends`, the parts of its ids joined."""
+    joined = parts.take(pa.array(ids))
+    _, offsets, data = joined.buffers()
+    at = np.frombuffer(offsets, np.int64)[np.r_[0, ends]].tolist()
+    raw = memoryview(data if data is not None else b"").cast("B")
+    return [raw[a:b] for a, b in zip(at, at[1:], strict=False)]
+
+
 class Aligner:
-    """Tokens, groups and links of single words, remembered for the next texts."""
+    """Encodes texts with both vocabularies and links the tokens."""
 
     def __init__(self, tokenizer: bytes, model: bytes):
         self.a, self.b = vocabulary(tokenizer), pieces(model).model
-        names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else b"" if self.b.is_control(i) or self.b.is_unknown(i) else p.replace("▁", " ").encode()
-            for i, p in enumerate(names)
+        size = self.b.get_piece_size()
+        b_bytes = [
+            bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
+            else b"" if self.b.is_control(i) or self.b.is_unknown(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
+            for i in range(size)
         ]
-        self.known: dict[str, tuple] = {}
-
-    def align(self, word: str, b: list[int]) -> tuple:
-        """(valid, A tokens, B tokens, groups, groups as text, id pairs of the links) of a word and the space before it."""
-        word = " " + word
-        a = self.a.merge(word)
-        parts = [self.b_bytes[i] for i in b]
-        if b"".join(parts) != word.encode("utf-8", "replace"):
-            return False, 0, 0, 0, "", []
-        groups, pairs, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        end_a, end_b = len(self.a.token_bytes[a[0]]), len(parts[0])
-        while True:
-            pairs.append(a[i] * PAIR_BASE + b[j])
-            both = end_a == end_b
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if both:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                first_a, first_b = i, j
-                if i == len(a):
-                    return True, len(a), len(b), len(groups), ";".join(groups), pairs
-            if step_a:
-                end_a += len(self.a.token_bytes[a[i]])
-            if step_b:
-                end_b += len(parts[j])
-
-    def words(self, words: list[str]) -> list[tuple]:
-        """What `align` gives for each of some distinct words."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, words
-        found = self.known
-        for w, b in zip(new, self.b.encode(new, num_threads=1) if new else [], strict=True):
-            found[w] = self.align(w, b)
-        return [found[w] for w in words]
+        self.a_length = np.array(list(map(len, self.a.token_bytes)), np.int64)
+        self.b_length = np.array(list(map(len, b_bytes)), np.int64)
+        self.b_bytes = pa.array(b_bytes, pa.large_binary())
+        # How an id is written within a group and at its end: 1,2|3; for the A ids 1 and 2 beside the B id 3.
+        written = [f"{i}{mark}" for i in range(self.a.size) for mark in ",|"] + [f"{i}{mark}" for i in range(size) for mark in ",;"]
+        self.written = pa.array(written, pa.large_string())
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Per text: counts of A tokens, B tokens, groups and links; SHA-256 of the groups; all id pairs, and where those of each text end.
+
+        A text that the B tokens do not give back byte for byte has no tokens.
+        """
+        a, a_ends = _flat([self.a.merge(" " + t) for t in texts])
+        b, b_ends = _flat(self.b.encode(texts, num_threads=1))
+        given = _bytes_at(self.b_bytes, b, b_ends)
+        valid = np.array([g == (" " + t).encode("utf-8", "replace") for g, t in zip(given, texts, strict=True)], bool)
+        n_a, n_b = (np.diff(np.r_[0, ends]) for ends in (a_ends, b_ends))
+        a, b = a[np.repeat(valid, n_a)], b[np.repeat(valid, n_b)]
+        n_a, n_b = n_a * valid, n_b * valid
+
+        end_a, end_b = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
+        total = int(end_a[-1]) if len(a) else 0
+        cut_a, cut_b = np.zeros(total + 1, bool), np.zeros(total + 1, bool)
+        cut_a[end_a], cut_b[end_b] = True, True
+        # Between two neighbouring cuts lie bytes of one A and one B token: a link.
+        cuts = np.flatnonzero(cut_a | cut_b)
+        at_a, at_b, both = cut_a[cuts], cut_b[cuts], cut_a[cuts] & cut_b[cuts]
+        pairs = a[np.cumsum(at_a) - at_a] * PAIR_BASE + b[np.cumsum(at_b) - at_b]
+        text_end = np.r_[0, end_a][np.cumsum(n_a)]
+        links = np.searchsorted(cuts, text_end, "right")
+        groups = np.r_[0, np.cumsum(both)][links]
+
+        # Tokens in the order of their groups, in each group first those of A.
+        last_a, last_b = both[at_a], both[at_b]
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        upto_a, upto_b = np.flatnonzero(last_a) + 1, np.r_[0, np.flatnonzero(last_b) + 1]
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + upto_b[group_a]] = 2 * a + last_a
+        order[np.arange(len(b)) + upto_a[group_b]] = 2 * (self.a.size + b) + last_b
+        written = _bytes_at(self.written, order, np.cumsum(n_a + n_b))
+        digests = [hashlib.sha256(w[:-1]).hexdigest() if ok else "" for w, ok in zip(written, valid.tolist(), strict=True)]
+        return np.array([n_a, n_b, np.diff(np.r_[0, groups]), np.diff(np.r_[0, links])]), digests, pairs, links
 
 
 @lru_cache(maxsize=1)
@@ -94,56 +111,6 @@ def aligner(tokenizer: bytes, model: bytes) -> Aligner:
     return Aligner(tokenizer, model)
 
 
-class AlignedTexts:
-    """The words of some texts as numbers, and the links of each distinct word."""
-
-    def __init__(self, texts: list[str], align: Aligner):
-        number: dict[str, int] = {}
-        codes, self.ends = [], np.empty(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            words = _BETWEEN_WORDS.split(text) if _LOOSE_SPACE.search(text) or "▁" in text else text.split(" ")
-            codes.extend([number.setdefault(w, len(number)) for w in words])
-            self.ends[i] = len(codes)
-        self.codes = np.array(codes, np.int64)
-        self.starts = np.r_[0, self.ends[:-1]]
-        entries = align.words(list(number))
-        valid, n_a, n_b, n_groups, self.groups, pairs = zip(*entries, strict=True)
-        self.counts = np.array([n_a, n_b, n_groups, list(map(len, pairs))], np.int64)
-        self.valid = self.sums(np.array([not v for v in valid], np.int64)) == 0
-        self.pairs = np.array([p for word in pairs for p in word], np.int64)
-        self.pair_start = np.cumsum(self.counts[3]) - self.counts[3]
-
-    def sums(self, per_word: np.ndarray) -> np.ndarray:
-        """The sum of a value of its words for each text."""
-        total = np.r_[0, np.cumsum(per_word[self.codes])]
-        return total[self.ends] - total[self.starts]
-
-    def sums_of_links(self, per_link: np.ndarray) -> np.ndarray:
-        """The sum of a value of its links for each text."""
-        total = np.r_[0, np.cumsum(per_link)]
-        return self.sums(total[self.pair_start + self.counts[3]] - total[self.pair_start])
-
-    def pair_counts(self, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct id pairs, and how many documents link them if text i stands for `times[i]`."""
-        text = np.repeat(np.arange(len(self.ends)), self.ends - self.starts)
-        used = np.unique((text << 32 | self.codes)[self.valid[text]])
-        text, word = used >> 32, used & 0xFFFFFFFF
-        size = self.counts[3][word]
-        stop = np.cumsum(size)
-        at = np.arange(int(stop[-1]) if len(stop) else 0) + np.repeat(self.pair_start[word] - (stop - size), size)
-        pairs, place = np.unique(self.pairs, return_inverse=True)
-        linked = np.unique(np.repeat(text, size) << 32 | place[at])
-        n = np.bincount(linked & 0xFFFFFFFF, times[linked >> 32], len(pairs)).astype(np.int64)
-        return pairs[n > 0], n[n > 0]
-
-    def digests(self) -> list[str]:
-        """SHA-256 of the groups of each text; the empty string where its tokens do not give its bytes."""
-        return [
-            hashlib.sha256(";".join([self.groups[c] for c in self.codes[a:b].tolist()]).encode()).hexdigest() if ok else ""
-            for a, b, ok in zip(self.starts.tolist(), self.ends.tolist(), self.valid.tolist(), strict=True)
-        ]
-
-
 @lru_cache(maxsize=1)
 def _pair_table(folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted id pairs, their counts, and whether a count is the highest of its A id."""
@@ -164,54 +131,66 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return docs.where("text <> ''").groupBy("text").agg(F.count("*").alias("times"))
 
 
-def pair_counts(texts: DataFrame, tokenizer: bytes, model: bytes) -> DataFrame:
-    """(pair, n, best): the id pairs that texts link, in how many documents, and whether no pair of the A id has more."""
+def aligned_texts(texts: DataFrame, tokenizer: bytes, model: bytes) -> DataFrame:
+    """The measures of each text, which its SHA-256 names, and the id pairs of all its links in `pairs`."""
+    names = ["text_sha256", "times", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs"]
 
-    def count(batches: _BATCH) -> _BATCH:
+    def run(batches: _BATCH) -> _BATCH:
         for batch in batches:
             for a, b in row_slices(batch.column(0)):
-                aligned = AlignedTexts(batch.column(0)[a:b].to_pylist(), aligner(tokenizer, model))
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in aligned.pair_counts(batch.column(1)[a:b].to_numpy())], ["pair", "n"])
+                rows = batch.column(0)[a:b].to_pylist()
+                counts, digests, pairs, ends = aligner(tokenizer, model).align(rows)
+                named = [hashlib.sha256(t.encode("utf-8", "replace")).hexdigest() for t in rows]
+                links = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(pairs))
+                yield pa.RecordBatch.from_arrays([pa.array(named), batch.column(1)[a:b], *map(pa.array, counts), pa.array(digests), links], names)
+
+    schema = ", ".join(f"{n} {'array<long>' if n == 'pairs' else 'string' if 'sha256' in n else 'long'}" for n in names)
+    return texts.select("text", "times").mapInArrow(run, schema)
+
+
+def pair_counts(aligned: DataFrame) -> DataFrame:
+    """(pair, n, best): the id pairs that texts link, in how many documents, and whether no pair of the A id has more."""
 
-    counted = texts.select("text", "times").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    def count(batches: _BATCH) -> _BATCH:
+        for batch in batches:
+            times, links = batch.column(0).to_numpy(), batch.column(1)
+            text = np.repeat(np.arange(len(links)), links.value_lengths().to_numpy())
+            pairs, place = np.unique(links.flatten().to_numpy(), return_inverse=True)
+            # A document counts once for a pair, however often it links it.
+            once = np.unique(text << 32 | place)
+            n = np.bincount(once & 0xFFFFFFFF, times[once >> 32], len(pairs)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+    counted = aligned.select("times", "pairs").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     of_a = Window.partitionBy(F.floor(F.col("pair") / PAIR_BASE))
     return counted.withColumn("best", F.col("n") == F.max("n").over(of_a))
 
 
-def text_links(texts: DataFrame, pair_folder: str, tokenizer: bytes, model: bytes) -> DataFrame:
-    """The measures of each text, which the SHA-256 `text_sha256` names. `pair_folder` holds what `pair_counts` gave.
+def link_sums(aligned: DataFrame, pair_folder: str) -> DataFrame:
+    """(text_sha256, n_best, count_sum) over the links of each text. `pair_folder` holds what `pair_counts` gave.
 
     The vocabularies bound the number of pairs, so every task reads them all.
     """
-    names = ["text_sha256", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
-    def measure(batches: _BATCH) -> _BATCH:
+    def look_up(batches: _BATCH) -> _BATCH:
         for batch in batches:
-            for a, b in row_slices(batch.column(0)):
-                rows = batch.column(0)[a:b].to_pylist()
-                aligned = AlignedTexts(rows, aligner(tokenizer, model))
-                pair, n, best = _pair_table(pair_folder)
-                # Words of texts without tokens may have links that no document counts.
-                at = np.minimum(np.searchsorted(pair, aligned.pairs), max(len(pair) - 1, 0))
-                found = pair[at] == aligned.pairs if len(pair) else np.zeros(len(at), bool)
-                links = [np.where(found, v[at], 0) if len(pair) else np.zeros(len(at), np.int64) for v in (best.astype(np.int64), n)]
-                values = [aligned.sums(c) for c in aligned.counts] + [aligned.sums_of_links(v) for v in links]
-                texts_sha = [hashlib.sha256(t.encode("utf-8", "replace")).hexdigest() for t in rows]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(texts_sha), *(pa.array(v * aligned.valid) for v in values), pa.array(aligned.digests())], names
-                )
-
-    schema = ", ".join(f"{n} {'string' if 'sha256' in n else 'long'}" for n in names)
-    return texts.select("text").mapInArrow(measure, schema)
+            pair, n, best = _pair_table(pair_folder)
+            links = batch.column(1)
+            ends = np.cumsum(links.value_lengths().to_numpy())
+            at = np.searchsorted(pair, links.flatten().to_numpy())
+            sums = [np.diff(np.r_[0, np.r_[0, np.cumsum(v[at], dtype=np.int64)][ends]]) for v in (best, n)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, sums)], ["text_sha256", "n_best", "count_sum"])
+
+    return aligned.select("text_sha256", "pairs").mapInArrow(look_up, "text_sha256 string, n_best long, count_sum long")
 
 
 def with_token_links(docs: DataFrame, tokenizer: str | None = None, model: str | None = None) -> DataFrame:
     """(doc_id, measures) for every row of `docs`; texts that are null, empty or not kept by a vocabulary have zeros and ''."""
     with open(tokenizer or default_tokenizer(), "rb") as f, open(model or default_model(), "rb") as g:
         files = f.read(), g.read()
-    texts, _ = _stored(distinct_texts(docs), "distinct-texts")
-    _, pairs = _stored(pair_counts(texts, *files), "linked-ids")
-    measures, _ = _stored(text_links(texts, pairs, *files), "text-links")
+    aligned, _ = _stored(aligned_texts(distinct_texts(docs), *files), "aligned-texts")
+    _, pairs = _stored(pair_counts(aligned), "linked-ids")
+    measures = aligned.drop("pairs", "times").join(link_sums(aligned, pairs), "text_sha256")
     named = docs.select("doc_id", F.when(F.length("text") > 0, F.sha2("text", 256)).alias("text_sha256"))
     counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     return named.join(measures, "text_sha256", "left").select(
