@@ -33,9 +33,21 @@ from groovestore.session import new_work_dir
 
 # An id pair is one number: the A id times this, plus the B id.
 PAIR_BASE = 1 << 20
+# Links that are counted or looked up at a time; a batch of long texts has many more.
+SLICE_LINKS = 500_000
 _BATCH = Iterator[pa.RecordBatch]
 
 
+def _link_slices(batches: _BATCH) -> _BATCH:
+    """The batches, whose last column lists the links of a text, in parts of about SLICE_LINKS links."""
+    for batch in batches:
+        ends, at = np.cumsum(batch.column(batch.num_columns - 1).value_lengths().to_numpy()), 0
+        while at < len(ends):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_LINKS, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all rows in one array, and where each row ends."""
     ends = np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))
@@ -152,7 +164,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """(pair, n, best): the id pairs that texts link, in how many documents, and whether no pair of the A id has more."""
 
     def count(batches: _BATCH) -> _BATCH:
-        for batch in batches:
+        for batch in _link_slices(batches):
             times, links = batch.column(0).to_numpy(), batch.column(1)
             text = np.repeat(np.arange(len(links)), links.value_lengths().to_numpy())
             pairs, place = np.unique(links.flatten().to_numpy(), return_inverse=True)
@@ -173,7 +185,7 @@ def link_sums(aligned: DataFrame, pair_folder: str) -> DataFrame:
     """
 
     def look_up(batches: _BATCH) -> _BATCH:
-        for batch in batches:
+        for batch in _link_slices(batches):
             pair, n, best = _pair_table(pair_folder)
             links = batch.column(1)
             ends = np.cumsum(links.value_lengths().to_numpy())
