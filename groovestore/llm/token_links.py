@@ -33,8 +33,9 @@ from groovestore.session import new_work_dir
 
 # An id pair is one number: the A id times this, plus the B id.
 PAIR_BASE = 1 << 20
-# Links that are counted or looked up at a time; a batch of long texts has many more.
+# Links that are counted or looked up at a time, and bytes of text that are aligned; a batch of long texts has many more.
 SLICE_LINKS = 500_000
+SLICE_BYTES = 1_000_000
 _BATCH = Iterator[pa.RecordBatch]
 
 
@@ -149,7 +150,7 @@ def aligned_texts(texts: DataFrame, tokenizer: bytes, model: bytes) -> DataFrame
 
     def run(batches: _BATCH) -> _BATCH:
         for batch in batches:
-            for a, b in row_slices(batch.column(0)):
+            for a, b in row_slices(batch.column(0), SLICE_BYTES):
                 rows = batch.column(0)[a:b].to_pylist()
                 counts, digests, pairs, ends = aligner(tokenizer, model).align(rows)
                 named = [hashlib.sha256(t.encode("utf-8", "replace")).hexdigest() for t in rows]
