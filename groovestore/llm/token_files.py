@@ -72,9 +72,14 @@ def encode_packed(docs: DataFrame, codec: Codec) -> DataFrame:
     """(doc_id, n, packed): the token ids of every text and the end of the document."""
     content = codec.content
 
+    def encode(text: str) -> np.ndarray:
+        vocab = vocabulary(content)
+        # Each text is read once here, so merging it whole takes less time than looking up its words.
+        return encode_texts([text], vocab)[0] if vocab.split_special.search(text) else np.array(vocab.merge(text), np.int32)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.append(ids, END_OF_DOCUMENT) for ids in encode_texts(batch.column(1).to_pylist(), vocabulary(content))]
+            rows = [np.append(encode(t.as_py() or ""), END_OF_DOCUMENT) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(r) for r in rows], pa.int64()), pa.array([pack(r) for r in rows], pa.binary())],
                 ["doc_id", "n", "packed"],
