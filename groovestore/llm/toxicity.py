@@ -1,15 +1,16 @@
 """Toxicity by compression distance between two zstandard dictionaries.
 
-Text compresses better against a dictionary that holds its phrases. Two
-dictionaries of equal length are trained: both share the phrases of ordinary
-text, and each adds a section of its own, one trained on further ordinary text
-and one on what recurs in toxic text but is absent from ordinary text. A
-document is cut into windows of a few words; the bytes that a window saves
-under the toxic dictionary are its evidence. Calibrated thresholds on those
-savings, combined by logistic regression, give a probability per document.
+Text compresses better against a dictionary that holds its phrases. The ordinary
+dictionary is trained on ordinary text. The toxic one holds the same and, in
+front, the word parts that toxic text repeats far more often than ordinary text.
+A document is cut into windows of a few words; the bytes that a window saves
+under the toxic dictionary are its evidence. Calibrated thresholds on how many
+windows save how much, combined by logistic regression, give a probability per
+document.
 
 Only the text is scored. Case and ASCII punctuation are ignored, so decorated
-spellings count as the plain ones.
+spellings count as the plain ones. The first letters of every word are written as
+capitals, so that the beginning of a word never matches the middle of another.
 """
 
 from __future__ import annotations
@@ -27,82 +28,87 @@ from pyspark.sql import functions as F
 
 from groovestore.llm.tables import read_table
 
-WINDOW_WORDS = 12
-GRAM = 6
-SHARED_BYTES = 16384
-OWN_BYTES = 1024
-# Fitting uses at most this many labelled rows of each class, and at most this
-# many characters of each. The sample is taken in hash order, so it is the
-# same in every run. Scoring always reads whole texts.
+WINDOW_WORDS = 6
+STEM = 4
+GRAM = 5
+# Letters kept after the telling part of a word, which make its match longer.
+TAIL = 3
+ORDINARY_BYTES = 16384
+TOXIC_BYTES = 512
+# Telling byte runs occur in this share of toxic texts at least, and this many times as often as in ordinary ones.
+TOXIC_SHARE = 0.03
+TOXIC_RATIO = 6.0
+# Fitting uses at most this many labelled rows of each class. The sample is
+# taken in hash order, so it is the same in every run.
 SAMPLE_TOXIC = 1600
 SAMPLE_ORDINARY = 4000
-SAMPLE_CHARS = 20_000
 
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def _words(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "replace").translate(_PLAIN).split()
+    plain = (text or "").lower().encode("utf-8", "replace").translate(_PLAIN).decode("utf-8", "replace")
+    return [(w[:STEM].upper() + w[STEM:]).encode() for w in plain.split()]
 
 
 def _windows(words: list[bytes]) -> list[bytes]:
     return [b" %b " % b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
 
 
-def _grams(line: bytes) -> set[bytes]:
-    return {line[i : i + GRAM] for i in range(len(line) - GRAM + 1)}
+def _grams(run: bytes) -> list[bytes]:
+    return [run[i : i + GRAM] for i in range(len(run) - GRAM + 1)]
 
 
 def _train(samples: list[bytes], size: int) -> bytes:
     """The phrases of a dictionary trained by zstandard, or the text itself where it is too short to train on."""
     try:
-        trained = zstd.train_dictionary(size + 512, samples, k=64, d=GRAM).as_bytes()
+        trained = zstd.train_dictionary(size + 512, samples, k=64, d=6).as_bytes()
     except zstd.ZstdError:
         trained = b"".join(samples)
     return trained[-size:].rjust(size)
 
 
-def _recurring(toxic: list[bytes], known: set[bytes], size: int) -> bytes:
-    """A dictionary section that covers the most frequent byte runs of toxic text that ordinary text lacks.
+def _telling(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> bytes:
+    """The word parts that tell toxic from ordinary texts, each text given as its set of words.
 
-    Runs are chosen greedily by the documents their uncovered grams occur in,
-    per byte; the best stand last, where references to them are cheapest.
+    Parts are chosen greedily by the texts that their uncovered grams occur in;
+    the best stand last, where references to them are cheapest.
     """
     count: Counter[bytes] = Counter()
-    for line in toxic:
-        count.update(_grams(line) - known)
-    least = max(2, len(toxic) // 100)
-    runs: set[bytes] = set()
-    for line in toxic:
-        start = None
-        for i in range(len(line) - GRAM + 2):
-            if i <= len(line) - GRAM and count[line[i : i + GRAM]] >= least:
-                start = i if start is None else start
-            elif start is not None:
-                runs.add(line[max(0, start - 1) : min(i + GRAM - 1, start + 40)])
-                start = None
-    left = dict(count)
-
-    def gain(run: bytes) -> float:
-        return sum(left.get(run[i : i + GRAM], 0) for i in range(len(run) - GRAM + 1)) / (len(run) + 2)
-
-    heap = [(-gain(r), r) for r in runs]
+    usual: Counter[bytes] = Counter()
+    for words in toxic:
+        count.update({g for w in words for g in _grams(w)})
+    for words in ordinary:
+        usual.update({g for w in words for g in _grams(w)} & count.keys())
+    scale = len(toxic) / len(ordinary)
+    least = max(3, TOXIC_SHARE * len(toxic))
+    left = {g: n - usual[g] * scale for g, n in count.items() if n >= least and n > TOXIC_RATIO * (usual[g] * scale + 0.5)}
+    parts = set()
+    for word in set().union(*toxic):
+        found = [i for i, g in enumerate(_grams(word)) if g in left]
+        if found:
+            parts.add(word[found[0] : found[-1] + GRAM + TAIL])
+
+    def gain(part: bytes) -> float:
+        return sum(left.get(g, 0) for g in _grams(part))
+
+    heap = [(-gain(p), -len(p), p) for p in parts]
     heapq.heapify(heap)
     chosen: list[bytes] = []
     total = 0
-    while heap and total < size:
-        _, run = heapq.heappop(heap)
-        worth = gain(run)
+    while heap and total < TOXIC_BYTES:
+        _, _, part = heapq.heappop(heap)
+        worth = gain(part)
         if heap and worth < -heap[0][0]:
-            heapq.heappush(heap, (-worth, run))
+            heapq.heappush(heap, (-worth, -len(part), part))
             continue
         if worth <= 0:
             break
-        chosen.append(run)
-        total += len(run)
-        for g in _grams(run):
+        chosen.append(part)
+        total += len(part)
+        for g in _grams(part):
             left.pop(g, None)
-    return b"".join(reversed(chosen))[-size:].rjust(size)
+    return b"".join(reversed(chosen))
 
 
 def _compressor(content: bytes) -> zstd.ZstdCompressor:
@@ -129,19 +135,20 @@ class ToxicityModel:
     prior: float
 
     def evidence(self, texts: Iterable[str | None]) -> np.ndarray:
-        """One row of features per text: how often, how strongly and how many times windows pass the thresholds."""
+        """One row of features per text: how many of its windows, and which share, save how many bytes."""
         plain, tox = _compressor(self.ordinary), _compressor(self.toxic)
         rows = []
         for text in texts:
             windows = _windows(_words(text)) or [b""]
             saved = np.array([len(plain.compress(w)) - len(tox.compress(w)) for w in windows])
-            rows.append(
-                [1.0]
-                + [np.sqrt((saved >= t).mean()) for t in (1, 2, 3, 4, 5)]
-                + [min((saved >= t).sum(), 4) for t in (2, 3, 4)]
-                + [(saved <= -1).mean(), saved.max() / 5]
-            )
-        return np.array(rows, dtype=float).reshape(len(rows), 11)
+            row = [1.0, np.log1p(len(saved)) / 4, saved.clip(-2, 6).sum() / (len(saved) + 2)]
+            for least in (1, 2, 3, 5):
+                n = (saved >= least).sum()
+                share = n / (len(saved) + 1)
+                row += [min(n, 5) / 3, np.sqrt(share) * 2, min(n, 8) * min(share, 0.2)]
+                row += [float(n >= k) for k in (1, 2, 3)] + [float(share >= k) for k in (0.04, 0.08, 0.12, 0.2)]
+            rows.append(row)
+        return np.array(rows, dtype=float).reshape(len(rows), 43)
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         texts = list(texts)
@@ -151,32 +158,30 @@ class ToxicityModel:
 
 
 def fit_texts(toxic: list[str], ordinary: list[str], prior: float) -> ToxicityModel:
-    """Train both dictionaries on half of the texts and calibrate the thresholds on the other half.
+    """Train both dictionaries on all texts, and calibrate the thresholds by cross-fitting.
 
-    `prior` is the share of toxic texts among all labelled ones; it weighs the
-    classes, which the sample holds in other proportions.
+    Each half of the texts is measured with a toxic dictionary trained on the
+    other half. `prior` is the share of toxic texts among all labelled ones; it
+    weighs the classes, which the sample may hold in other proportions.
     """
     if len(toxic) < 4 or len(ordinary) < 4:
         return ToxicityModel(b"", b"", (), prior)
-    fit_t, cal_t = toxic[::2], toxic[1::2]
-    fit_o, cal_o = ordinary[::2], ordinary[1::2]
-    lines = [b" %b " % b" ".join(_words(t)) for t in fit_o]
-    known: set[bytes] = set()
-    for line in lines:
-        known |= _grams(line)
-    windows = [w for t in fit_o for w in _windows(_words(t))]
-    shared = _train(windows[::2], SHARED_BYTES)
-    own = _recurring([b" %b " % b" ".join(_words(t)) for t in fit_t], known, OWN_BYTES)
-    base = ToxicityModel(_train(windows[1::2], OWN_BYTES) + shared, own + shared, (), prior)
-    x = np.vstack([base.evidence(cal_t), base.evidence(cal_o)])
-    y = np.r_[np.ones(len(cal_t)), np.zeros(len(cal_o))]
-    share = np.where(y == 1, prior / len(cal_t), (1 - prior) / len(cal_o)) * len(y)
+    base = _train([w for t in ordinary for w in _windows(_words(t))], ORDINARY_BYTES)
+    toxic_words, ordinary_words = ([{b" %b " % w for w in _words(t)} for t in texts] for texts in (toxic, ordinary))
+    x, y = [], []
+    for half in (0, 1):
+        model = ToxicityModel(base, _telling(toxic_words[half::2], ordinary_words[half::2]) + base, (), prior)
+        for texts, label in ((toxic, 1.0), (ordinary, 0.0)):
+            x.append(model.evidence(texts[1 - half :: 2]))
+            y.append(np.full(len(x[-1]), label))
+    x, y = np.vstack(x), np.concatenate(y)
+    share = np.where(y == 1, prior / len(toxic), (1 - prior) / len(ordinary)) * len(y)
     w = np.zeros(x.shape[1])
     for _ in range(40):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         hessian = (x * (share * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w))
         w -= np.linalg.solve(hessian, x.T @ (share * (p - y)) + 0.1 * w)
-    return ToxicityModel(base.ordinary, base.toxic, tuple(map(float, w)), prior)
+    return ToxicityModel(base, _telling(toxic_words, ordinary_words) + base, tuple(map(float, w)), prior)
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -195,7 +200,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     )
     # The chosen ids number at most the two sample sizes, so texts stay where they are.
     sample = (
-        docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        docs.select("doc_id", "text")
         .where(F.col("text").isNotNull())
         .join(F.broadcast(chosen), "doc_id")
         .orderBy(*in_hash_order, "text")
