@@ -1,23 +1,24 @@
 """The main text of web pages by belief propagation over their element trees.
 
-Every element is either content or not. An element's own evidence comes from
-its tag, the words of its class and id, and how much of its text is links; a
-child tends to be what its parent is. Sum-product messages, first from the
-leaves up and then from the root down, turn both into the probability that
-each element is content. Both kinds of potentials are counted on labelled
-pages. Pages that mark their article themselves serve as such; the marking
-element is only one piece of evidence among others, so pages without it are
-read by what they share with those that have it.
+Every element belongs to the frame of the page, to its article or to the
+surroundings: menus, adverts, comments and the like. A child tends to be what its
+parent is. Where an article or its surroundings begin, the element's name and the
+share of its text that is links tell so. Sum-product messages, first from the
+leaves up and then from the root down, turn this into the probability of each
+state. The potentials are counted on pages that mark their article themselves.
+
+What an element is called counts wherever it stands, while a paragraph or a list
+is whatever it stands in. A page on which nothing reads as an article consists of
+its frame, less the surroundings.
 
 Scripts, styles and comments are never text. Character references are decoded.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -27,9 +28,9 @@ from pyspark.sql import functions as F
 
 from groovestore.llm.tables import read_table
 
-# Fitting reads at most this many pages of at most this many characters, in hash order.
+# Fitting reads at most this many pages, in hash order.
 SAMPLE_PAGES = 400
-SAMPLE_CHARS = 100_000
+FRAME, CONTENT, AROUND = range(3)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("script style noscript template head title svg iframe object select textarea button".split())
@@ -42,7 +43,8 @@ SURROUNDINGS = set(
     "advert adverts advertisement sponsor sponsored promo promotion form search login signup subscribe newsletter share social related "
     "comment comments reply replies discussion popup modal toolbar pagination pager copyright".split()
 )
-ARTICLE = {"article", "main"}
+ARTICLE_TAGS = {"article", "main"}
+ARTICLE = ARTICLE_TAGS | {"content", "post", "entry", "story"}
 
 
 @dataclass
@@ -51,6 +53,7 @@ class Node:
     names: tuple[str, ...]
     parent: int
     parts: list[str | int] = field(default_factory=list)
+    called: str = ""
     chars: int = 0
     linked: int = 0
 
@@ -74,13 +77,23 @@ class _Tree(HTMLParser):
         for group in SIBLINGS:
             if tag in group and self.nodes[self.at].tag in group:
                 self.at = self.nodes[self.at].parent
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        node = Node(tag, tuple(re.findall("[a-z]+", names.lower())), self.at)
+        # A page "with-sidebar" is no sidebar.
+        names = re.sub("(has|with|no)-[a-z]+", "", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
+        node = Node(tag, tuple(re.findall("[a-z]+", names)), self.at)
+        node.called = self._called(node)
         self.nodes[self.at].parts.append(len(self.nodes))
         self.nodes.append(node)
         if tag not in VOID:
             self.at = len(self.nodes) - 1
 
+    def _called(self, node: Node) -> str:
+        """What the outermost name says that applies to an element: "around", "article" or nothing."""
+        above = self.nodes[node.parent].called
+        words = {node.tag, *node.names}
+        if above == "around" or node.tag in ("html", "body") or node.tag in INLINE:
+            return above
+        return "around" if words & SURROUNDINGS else "article" if words & ARTICLE else above
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
@@ -112,60 +125,63 @@ def parse(html: str | None) -> list[Node]:
     return tree.nodes
 
 
-def evidence(node: Node) -> list[str]:
-    """What speaks for or against an element being content."""
-    words = {node.tag, *node.names}
-    links = node.linked / node.chars if node.chars else 0
-    found = [f"tag {node.tag}", f"links {min(int(links * 4), 3)}"]
-    return found + (["surroundings"] if words & SURROUNDINGS else []) + (["article"] if words & ARTICLE else [])
+def evidence(nodes: list[Node], i: int) -> tuple[str, bool]:
+    """The name that begins with an element, if any, and whether its text is mostly links."""
+    node = nodes[i]
+    new = node.parent < 0 or node.called != nodes[node.parent].called
+    return node.called if new else "", node.linked * 2 > node.chars
 
 
-def mark(nodes: list[Node]) -> list[bool] | None:
-    """Whether each element is content, on a page that marks its article; None for other pages."""
-    if not any(n.tag in ARTICLE for n in nodes):
+def mark(nodes: list[Node]) -> list[int] | None:
+    """The state of each element on a page that marks its article by a tag; None for other pages."""
+    if not any(n.tag in ARTICLE_TAGS and n.called == "article" for n in nodes):
         return None
-    out = []
-    for n in nodes:
-        inside = n.parent >= 0 and out[n.parent] or n.tag in ARTICLE
-        out.append(inside and not {n.tag, *n.names} & SURROUNDINGS and n.tag not in UNSEEN)
+    out = [AROUND] * len(nodes)
+    for i, n in enumerate(nodes):
+        if n.called != "around" and (n.tag in ARTICLE_TAGS or n.parent >= 0 and out[n.parent] == CONTENT):
+            out[i] = CONTENT
+    for i in range(len(nodes) - 1, -1, -1):
+        above = nodes[i].parent
+        if out[i] != AROUND and above >= 0 and out[above] == AROUND:
+            out[above] = FRAME
     return out
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Log-odds of each piece of evidence, and the chance that a child is content by its parent's state."""
-
-    odds: dict[str, float]
-    child: tuple[float, float]
-
-    def content(self, nodes: list[Node]) -> list[float]:
-        """The marginal probability that each element is content, by sum-product messages."""
-        stay = [(1 - self.child[0], self.child[0]), (1 - self.child[1], self.child[1])]
-        own = []
-        for n in nodes:
-            x = max(-20.0, min(20.0, sum(self.odds.get(e, 0.0) for e in evidence(n))))
-            p = 1 / (1 + math.exp(-x))
-            own.append([1 - p, p])
-        up = [(1.0, 1.0)] * len(nodes)
+    """For each evidence, the weight of every pair of parent and child states."""
+
+    pairs: dict[tuple[str, bool], list[list[float]]]
+
+    def beliefs(self, nodes: list[Node]) -> list[list[float]]:
+        """The marginal probabilities of the states of every element, by sum-product messages; the root is frame."""
+        states = range(3)
+        pair = [self.pairs[evidence(nodes, i)] for i in range(len(nodes))]
+        below = [[1.0, 1.0, 1.0] for _ in nodes]
+        below[0] = [1.0, 0.0, 0.0]
+        up = [[1.0, 1.0, 1.0] for _ in nodes]
         for i in range(len(nodes) - 1, 0, -1):
-            message = tuple(stay[s][0] * own[i][0] + stay[s][1] * own[i][1] for s in (0, 1))
-            up[i] = (message[0] / sum(message), message[1] / sum(message))
-            above = own[nodes[i].parent]
-            a, b = above[0] * up[i][0], above[1] * up[i][1]
-            above[0], above[1] = a / (a + b), b / (a + b)
-        belief = [own[0][1] / sum(own[0])]
+            x, y, z = below[i]
+            up[i] = [a * x + b * y + c * z for a, b, c in pair[i]]
+            into = below[nodes[i].parent]
+            for s in states:
+                into[s] *= up[i][s]
+            total = sum(into)
+            into[:] = [max(v / total, 1e-200) if v else 0.0 for v in into]
+        out = [below[0]]
         for i in range(1, len(nodes)):
             # What the parent believes without this child's own message.
-            p = belief[nodes[i].parent]
-            rest = ((1 - p) / up[i][0], p / up[i][1])
-            a, b = (own[i][s] * (rest[0] * stay[0][s] + rest[1] * stay[1][s]) for s in (0, 1))
-            belief.append(b / (a + b))
-        return belief
+            rest = [p / u for p, u in zip(out[nodes[i].parent], up[i], strict=True)]
+            own = [below[i][s] * sum(rest[r] * pair[i][r][s] for r in states) for s in states]
+            total = sum(own)
+            out.append([v / total for v in own])
+        return out
 
     def text(self, html: str | None) -> str:
         """The blocks of content in page order, joined by an empty line."""
         nodes = parse(html)
-        belief = self.content(nodes)
+        state = [max(range(3), key=b.__getitem__) for b in self.beliefs(nodes)]
+        wanted = CONTENT if CONTENT in state else FRAME
         blocks, current = [], []
 
         def close() -> None:
@@ -187,7 +203,7 @@ class TreeModel:
                 if isinstance(part, int):
                     if nodes[part].tag not in UNSEEN:
                         stack.append((part, 0))
-                elif self._shown(nodes, belief, i):
+                elif state[self._block(nodes, i)] == wanted:
                     current.append(part)
             elif node.tag not in INLINE and node.tag not in VOID:
                 close()
@@ -195,45 +211,69 @@ class TreeModel:
         return "\n\n".join(blocks)
 
     @staticmethod
-    def _shown(nodes: list[Node], belief: list[float], i: int) -> bool:
+    def _block(nodes: list[Node], i: int) -> int:
         """Inline markup belongs to the block around it."""
         while nodes[i].tag in INLINE:
             i = nodes[i].parent
-        return belief[i] >= 0.5
+        return i
 
 
-def fit_pages(pages: list[str | None]) -> TreeModel:
-    """Count both potentials on the pages that mark their article; evidence never seen keeps a mild prior."""
-    seen: dict[bool, Counter[str]] = {True: Counter(), False: Counter()}
-    pages_with: Counter[bool] = Counter()
-    pairs: Counter[tuple[bool, bool]] = Counter()
-    for html in pages:
-        nodes = parse(html)
-        marked = [(n, label) for n, label in zip(nodes, mark(nodes) or [], strict=False) if n.tag not in UNSEEN]
-        size = Counter(label for _, label in marked)
-        pages_with.update(size.keys())
-        labels = {id(n): label for n, label in marked}
-        for node, label in marked:
-            # Every page counts the same, however long its article is.
-            for e in evidence(node):
-                seen[label][e] += 1 / size[label]
-            if id(nodes[node.parent]) in labels and node.parent >= 0:
-                pairs[labels[id(nodes[node.parent])], label] += 1 / size[label]
-    known = set(seen[True]) | set(seen[False])
-    odds = {
-        e: math.log((seen[True][e] + 0.1) / (pages_with[True] + 0.2)) - math.log((seen[False][e] + 0.1) / (pages_with[False] + 0.2))
-        for e in known
-    }
-    odds["surroundings"] = min(odds.get("surroundings", 0.0), -6.0)
-    odds["article"] = max(odds.get("article", 0.0), 6.0)
-    child = tuple((pairs[s, True] + (0.9 if s else 0.1)) / (pairs[s, True] + pairs[s, False] + 1) for s in (False, True))
-    return TreeModel(odds, child)
+def count_page(html: str | None) -> Counter[tuple[str, str, bool]]:
+    """How a page's elements begin an article, begin surroundings or stay what their parent is, by evidence.
+
+    Shares add up to one for each of the three, so every page counts the same.
+    """
+    nodes = parse(html)
+    states = mark(nodes)
+    found: Counter[tuple[str, str, bool]] = Counter()
+    for i in range(1, len(nodes) if states else 0):
+        if nodes[i].tag not in UNSEEN and nodes[i].tag not in INLINE:
+            change = states[i] != states[nodes[i].parent]
+            found[("stay", "article", "around")[states[i]] if change else "stay", *evidence(nodes, i)] += 1
+    total = Counter()
+    for (step, _, _), n in found.items():
+        total[step] += n
+    return Counter({k: n / total[k[0]] for k, n in found.items()})
+
+
+def from_counts(seen: Counter[tuple[str, str, bool]]) -> TreeModel:
+    """Weigh each beginning against staying. One imagined page, on which names mean what they say, backs the counts."""
+    seen = Counter(seen) + Counter({("article", "article", False): 1, ("around", "around", False): 0.5, ("around", "around", True): 0.5, ("stay", "", False): 1})
+
+    def chance(step: str, name: str, linked: bool) -> float:
+        total = sum(n for k, n in seen.items() if k[0] == step)
+        named = sum(n for k, n in seen.items() if k[:2] == (step, name))
+        links = sum(n for k, n in seen.items() if k[0] == step and k[2] == linked)
+        return (named + 0.001) / (total + 0.003) * (links + 0.5) / (total + 1)
+
+    pairs = {}
+    for name in ("", "article", "around"):
+        for linked in (False, True):
+            stay = chance("stay", name, linked)
+            article, around = (chance(step, name, linked) / stay for step in ("article", "around"))
+            # Surroundings hold no article, and neither of the two holds the frame.
+            pairs[name, linked] = [[1.0, article, around], [1e-9, 1.0, around], [1e-9, 1e-9, 1.0]]
+    return TreeModel(pairs)
+
+
+def fit_pages(pages: Iterable[str | None]) -> TreeModel:
+    """Fit on the pages that mark their article."""
+    return from_counts(sum((count_page(html) for html in pages), Counter()))
 
 
 def fit(pages: DataFrame) -> TreeModel:
-    """Fit on a bounded sample of `pages` (html)."""
-    rows = pages.select(F.substring("html", 1, SAMPLE_CHARS).alias("html")).where("html IS NOT NULL")
-    return fit_pages([r["html"] for r in rows.orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES).collect()])
+    """Fit on a bounded sample of `pages` (html). Pages are counted where they are read."""
+    hashed = pages.select("html", F.xxhash64("html").alias("h")).where("html IS NOT NULL")
+    chosen = [r["h"] for r in hashed.select("h").distinct().orderBy("h").limit(SAMPLE_PAGES).collect()]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(*k, n) for html in batch["html"] for k, n in count_page(html).items()]
+            yield pd.DataFrame(rows, columns=["step", "name", "linked", "n"])
+
+    counts = hashed.where(F.col("h").isin(chosen)).select("html").mapInPandas(count, "step string, name string, linked boolean, n double")
+    rows = counts.groupBy("step", "name", "linked").agg(F.sum("n").alias("n")).collect()
+    return from_counts(Counter({(r["step"], r["name"], r["linked"]): r["n"] for r in rows}))
 
 
 def with_main_text(pages: DataFrame, model: TreeModel, into: str = "text") -> DataFrame:

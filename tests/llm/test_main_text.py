@@ -1,7 +1,9 @@
 import itertools
 import math
 
-from groovestore.llm.main_text import TreeModel, evidence, fit, fit_pages, parse, with_main_text
+import pytest
+
+from groovestore.llm.main_text import evidence, fit, fit_pages, from_counts, page_texts, parse, with_main_text
 
 # Made-up pages with an article amid the usual surroundings.
 PAGE = (
@@ -23,22 +25,43 @@ def test_pages_that_do_not_mark_their_article():
     assert MODEL.text(page.format("x")) == WANT.format("x")
 
 
+# Made-up page whose surroundings hold paragraphs, and whose article holds lists, quotes and tables.
+OTHER = (
+    '<html><body class="has-sidebar"><header><p>Site name</p></header><div class="cookie-notice"><p>We use cookies.</p></div>'
+    '<nav><p>Menu</p><ul><li><a href="#">Home</a></li></ul></nav><div class="page"><{0}><h1>T</h1><p>One <a href="#">link</a>.</p>'
+    '<ul><li>item one</li><li><a href="#">item two</a></li></ul><blockquote><p>Quoted</p></blockquote><table><tr><td>c1</td><td>c2</td></tr></table>'
+    '<div class="ad"><p>Buy now</p></div><form><p>Your name</p></form><p>Last</p><section id="comments"><article><p>I disagree</p></article></section></{1}>'
+    "<aside><article><p>Teaser</p></article><article><p>Teaser</p></article></aside></div><footer><p>Legal</p><p>More legal</p></footer></body></html>"
+)
+
+
+@pytest.mark.parametrize("element", ["article", "main", 'div class="post-content"', "div"])
+def test_pages_of_another_structure(element):
+    simple = "<body><nav><ul><li><a>Home</a></li></ul></nav><div class='ad'>Buy</div><article><h1>T</h1><p>Text</p></article><footer>us</footer></body>"
+    model = fit_pages([simple] * 50)
+    want = ["T", "One link.", "item one", "item two", "Quoted", "c1", "c2", "Last"]
+    assert model.text(OTHER.format(element, element.split()[0])) == "\n\n".join(want)
+
+
 def test_marginals_equal_enumeration():
-    model = TreeModel({"tag p": 0.7, "tag div": -0.4, "links 3": -1.1, "surroundings": -2.0}, (0.2, 0.85))
-    nodes = parse('<div><p>a</p><div class="menu"><a>b</a><p>c</p></div></div><p>d</p>')
-    total = [0.0] * len(nodes)
-    everything = 0.0
-    for states in itertools.product((0, 1), repeat=len(nodes)):
-        weight = 1.0
-        for n, s in zip(nodes, states, strict=True):
-            p = 1 / (1 + math.exp(-sum(model.odds.get(e, 0) for e in evidence(n))))
-            weight *= p if s else 1 - p
-            if n.parent >= 0:
-                c = model.child[states[n.parent]]
-                weight *= c if s else 1 - c
-        everything += weight
-        total = [t + weight * s for t, s in zip(total, states, strict=True)]
-    assert all(abs(a - b / everything) < 1e-9 for a, b in zip(model.content(nodes), total, strict=True))
+    model = from_counts({("stay", "", True): 0.5, ("around", "", False): 3.0, ("article", "", False): 2.0})
+    nodes = parse('<div><p>a</p><div class="menu"><a>b</a><p>c</p></div></div><main>d</main>')
+    total = [[0.0] * 3 for _ in nodes]
+    for states in itertools.product(range(3), repeat=len(nodes) - 1):
+        states = (0, *states)
+        weight = math.prod(model.pairs[evidence(nodes, i)][states[n.parent]][states[i]] for i, n in enumerate(nodes) if i)
+        for t, s in zip(total, states, strict=True):
+            t[s] += weight
+    for got, want in zip(model.beliefs(nodes), total, strict=True):
+        assert all(abs(g - w / sum(want)) < 1e-9 for g, w in zip(got, want, strict=True))
+
+
+def test_every_page_of_a_table(spark, tmp_path):
+    rows = [(i, f"http://site/{i}", PAGE.format(i)) for i in range(5)] + [(5, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    out = {r["page_id"]: r for r in page_texts(spark, str(tmp_path)).collect()}
+    assert [out[i]["text"] for i in range(6)] == [WANT.format(i) for i in range(5)] + [""]
+    assert all(r["n_chars"] == len(r["text"]) for r in out.values())
 
 
 def test_odd_pages(spark):
