@@ -68,23 +68,43 @@ def _train(samples: list[bytes], size: int) -> bytes:
     return trained[-size:].rjust(size)
 
 
-def _telling(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> bytes:
-    """The word parts that tell toxic from ordinary texts, each text given as its set of words.
+@dataclass(frozen=True)
+class _Counts:
+    """How many texts there are, which words they hold, and how many of them hold each gram of a word."""
+
+    texts: int
+    words: frozenset[bytes]
+    grams: Counter[bytes]
+
+    @classmethod
+    def of(cls, texts: list[str]) -> _Counts:
+        grams: Counter[bytes] = Counter()
+        known: dict[bytes, list[bytes]] = {}
+        for text in texts:
+            words = set(_words(text))
+            for w in words:
+                if w not in known:
+                    known[w] = _grams(b" %b " % w)
+            grams.update(set().union(*(known[w] for w in words)))
+        return cls(len(texts), frozenset(known), grams)
+
+    def __add__(self, other: _Counts) -> _Counts:
+        return _Counts(self.texts + other.texts, self.words | other.words, self.grams + other.grams)
+
+
+def _telling(toxic: _Counts, ordinary: _Counts) -> bytes:
+    """The word parts that tell toxic from ordinary texts.
 
     Parts are chosen greedily by the texts that their uncovered grams occur in;
     the best stand last, where references to them are cheapest.
     """
-    count: Counter[bytes] = Counter()
-    usual: Counter[bytes] = Counter()
-    for words in toxic:
-        count.update({g for w in words for g in _grams(w)})
-    for words in ordinary:
-        usual.update({g for w in words for g in _grams(w)} & count.keys())
-    scale = len(toxic) / len(ordinary)
-    least = max(3, TOXIC_SHARE * len(toxic))
-    left = {g: n - usual[g] * scale for g, n in count.items() if n >= least and n > TOXIC_RATIO * (usual[g] * scale + 0.5)}
+    scale = toxic.texts / ordinary.texts
+    least = max(3, TOXIC_SHARE * toxic.texts)
+    usual = ordinary.grams
+    left = {g: n - usual[g] * scale for g, n in toxic.grams.items() if n >= least and n > TOXIC_RATIO * (usual[g] * scale + 0.5)}
     parts = set()
-    for word in set().union(*toxic):
+    for word in toxic.words:
+        word = b" %b " % word
         found = [i for i, g in enumerate(_grams(word)) if g in left]
         if found:
             parts.add(word[found[0] : found[-1] + GRAM + TAIL])
@@ -167,10 +187,10 @@ def fit_texts(toxic: list[str], ordinary: list[str], prior: float) -> ToxicityMo
     if len(toxic) < 4 or len(ordinary) < 4:
         return ToxicityModel(b"", b"", (), prior)
     base = _train([w for t in ordinary for w in _windows(_words(t))], ORDINARY_BYTES)
-    toxic_words, ordinary_words = ([{b" %b " % w for w in _words(t)} for t in texts] for texts in (toxic, ordinary))
+    halves = [(_Counts.of(toxic[h::2]), _Counts.of(ordinary[h::2])) for h in (0, 1)]
     x, y = [], []
     for half in (0, 1):
-        model = ToxicityModel(base, _telling(toxic_words[half::2], ordinary_words[half::2]) + base, (), prior)
+        model = ToxicityModel(base, _telling(*halves[half]) + base, (), prior)
         for texts, label in ((toxic, 1.0), (ordinary, 0.0)):
             x.append(model.evidence(texts[1 - half :: 2]))
             y.append(np.full(len(x[-1]), label))
@@ -181,7 +201,7 @@ def fit_texts(toxic: list[str], ordinary: list[str], prior: float) -> ToxicityMo
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         hessian = (x * (share * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w))
         w -= np.linalg.solve(hessian, x.T @ (share * (p - y)) + 0.1 * w)
-    return ToxicityModel(base, _telling(toxic_words, ordinary_words) + base, tuple(map(float, w)), prior)
+    return ToxicityModel(base, _telling(halves[0][0] + halves[1][0], halves[0][1] + halves[1][1]) + base, tuple(map(float, w)), prior)
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
