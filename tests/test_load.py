@@ -94,6 +94,17 @@ def test_overlong_title_quarantines_the_run(spark):
     assert [tuple(r) for r in ingest.rejected_batches(prep).collect()] == [(1, "invalid_item", 1)]
 
 
+def test_pages_that_lie_together_are_decoded_by_several_tasks(spark, scratch):
+    # Made-up run of 40 pages in a single file.
+    doc = '{"pagination": {"pages": 40}, "releases": [{"id": 1, "basic_information": {"id": 1}}]}'
+    rows = [(i, 1, i, golden.T0, 200, doc) for i in range(1, 41)]
+    landed_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/landed")
+    ingest.decode(spark.read.parquet(f"{scratch}/landed"), f"{scratch}/decoded")
+    items = spark.read.parquet(f"{scratch}/decoded/items")
+    assert items.count() == 40
+    assert items.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_loose_numbers(spark):
     # Made-up items whose numbers arrive in every accepted and rejected form.
     years = [1999, "1999", 0, -5, True, "-5", " 1999", "1999\n", 1999.0, "", None, "n/a"]
