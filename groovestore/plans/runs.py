@@ -18,7 +18,17 @@ from groovestore.operators import merge as mg
 from groovestore.operators.chain import page_chain
 from groovestore.operators.json_types import field_types
 from groovestore.operators.tags import elected_spellings, unified
-from groovestore.plans.ingest import DEFAULT_RUN_TS, ingest, kept_feed, load_changes, prepare, stored, undo_run
+from groovestore.plans.ingest import (
+    DEFAULT_RUN_TS,
+    decode,
+    ingest,
+    kept_feed,
+    load_changes,
+    prepare,
+    prepare_items,
+    stored,
+    undo_run,
+)
 from groovestore.schemas import STORE_KEYS, STORE_TABLES, store_column_names
 from groovestore.session import new_work_dir
 from groovestore.sources.landed import latest_pages, read_all_landed, valid_landings
@@ -145,14 +155,15 @@ def backfill_run(spark: SparkSession, folder: str, batch_id: int | None = None)
     Returns per table the size, the rows that the late run added and changed, and its rows that newer runs outdate.
     """
     landed, base = read_all_landed(spark, folder), read_shelf_store(spark, folder)
+    work = new_work_dir(spark, "decoded")
+    decode(landed, work)
+    items = spark.read.parquet(f"{work}/items")
     if batch_id is None:
-        # Run ids are small metadata, one number per fetch run; usually the first one is applied.
-        ids = [r["batch_id"] for r in landed.select("batch_id").distinct().orderBy("batch_id").collect()]
-        batch_id = next((i for i in ids if not prepare(landed.where(F.col("batch_id") == i)).runs.isEmpty()), None)
+        batch_id = prepare_items(items, landed, work).runs.agg(F.min("batch_id")).first()[0]
     late = F.col("batch_id").eqNullSafe(F.lit(batch_id))
-    vs = ingest(landed.where(~late), base, new_work_dir(spark, "store"))
+    vs = ingest(landed.where(~late), base, new_work_dir(spark, "store"), decoded=items)
     before = vs.tables()
-    load_changes(landed, base, vs.root)
+    load_changes(landed, base, vs.root, decoded=items)
     after = vs.tables()
     feed = kept_feed(spark, vs.root, vs.runs())
     counts = []

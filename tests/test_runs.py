@@ -9,8 +9,9 @@ import pytest
 import bruteforce as bf
 from groovestore.operators.json_types import count_types
 from groovestore.operators.tags import elected_spellings, unified
-from groovestore.plans import runs
+from groovestore.plans import ingest, runs
 from groovestore.schemas import STORE_KEYS, STORE_TABLES, store_column_names
+from groovestore.sources.landed import read_all_landed
 from groovestore.sources.store import read_shelf_store
 
 RUN = dt.datetime(2026, 9, 1)
@@ -131,6 +132,13 @@ def test_backfill_run(spark, case):
     assert collected(runs.backfill_run(spark, case.folder)) == ordered(want)
 
 
+def test_backfill_run_decodes_each_page_once(spark, case, monkeypatch):
+    decoded, decode = [], ingest.valid_landings
+    monkeypatch.setattr(ingest, "valid_landings", lambda landed: decoded.append(landed.count()) or decode(landed))
+    runs.backfill_run(spark, case.folder)
+    assert sum(decoded) == read_all_landed(spark, case.folder).count()
+
+
 def test_salvage_rejected_runs(spark, case):
     complete = [b for b, c in case.chains.items() if c["complete"]]
     full = case.store(case.fed())
