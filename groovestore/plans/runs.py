@@ -110,18 +110,23 @@ def archive_departed_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_tables(store: dict[str, DataFrame], gone: DataFrame) -> dict[str, DataFrame]:
-    """Per table, the keys of the rows that only the items `gone` (collection_instance_id, release_id) use."""
+    """Per table, the keys of the rows that only the items `gone` (collection_instance_id, release_id) use.
+
+    Lists of ids are small as files but not in memory, so joins with them sort both sides instead of broadcasting one.
+    """
     item, release = "collection_instance_id", "release_id"
-    stays = store["collection_item"].join(gone.select(item), item, "left_anti").select(release)
-    releases = gone.select(release).distinct().join(stays, release, "left_anti")
+    items = gone.select(item).hint("merge")
+    stays = store["collection_item"].join(items, item, "left_anti").select(release)
+    releases = gone.select(release).distinct().join(stays.hint("merge"), release, "left_anti").hint("merge")
 
     def only_used_there(bridge: str, name: str) -> DataFrame:
         named = store[bridge].join(releases, release, "left_semi").select(name).distinct()
-        return named.join(store[bridge].join(releases, release, "left_anti").select(name), name, "left_anti")
+        others = store[bridge].join(releases, release, "left_anti").select(name).distinct()
+        return named.join(others.hint("merge"), name, "left_anti").hint("merge")
 
     return {
         "release": releases,
-        "collection_item": gone.select(item),
+        "collection_item": items,
         "artist": only_used_there("release_artist", "artist_id"),
         "release_artist": releases,
         "genre": only_used_there("release_genre", "genre_name"),

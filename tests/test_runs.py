@@ -116,6 +116,13 @@ def test_archive_departed_items(spark, case):
     assert collected(runs.archive_departed_items(spark, case.folder)) == ordered(want)
 
 
+def test_archived_keys_are_not_broadcast(spark, case):
+    store = read_shelf_store(spark, case.folder)
+    for table, keys in runs.archived_tables(store, store["collection_item"].limit(5)).items():
+        rest = store[table].join(keys, keys.columns, "left_anti")
+        assert "Broadcast" not in rest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_undo_run(spark, case):
     full, rest = case.store(case.fed()), case.store(case.fed(case.applied[:-1]))
     changes = compared(rest, full)
