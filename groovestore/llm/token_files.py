@@ -35,6 +35,7 @@ from pyspark.sql.window import Window
 from groovestore.llm.bpe import Codec, encode_texts, vocabulary
 from groovestore.llm.shared_files import write_file
 from groovestore.llm.tables import read_table
+from groovestore.llm.words import row_slices
 from groovestore.session import new_work_dir
 
 FILE_IDS = 4_000_000
@@ -69,37 +70,45 @@ def unpack(content: bytes | memoryview, n: int) -> np.ndarray:
 
 
 def encode_packed(docs: DataFrame, codec: Codec) -> DataFrame:
-    """(doc_id, n, packed): the token ids of every text and the end of the document."""
+    """(doc_id, n, packed, times): the token ids of every text and the end of the document.
+
+    `packed` has the ids in the narrowest integers that hold the vocabulary. `times` tells how often
+    each id occurs in a batch of documents; it stands at the first of them and is null at the others.
+    """
     content = codec.content
 
-    def encode(text: str) -> np.ndarray:
+    def encode(text: str, kind: np.dtype) -> np.ndarray:
         vocab = vocabulary(content)
         # Each text is read once here, so merging it whole takes less time than looking up its words.
-        return encode_texts([text], vocab)[0] if vocab.split_special.search(text) else np.array(vocab.merge(text), np.int32)
+        ids = encode_texts([text], vocab)[0] if vocab.split_special.search(text) else vocab.merge(text)
+        return np.array([*ids, END_OF_DOCUMENT], kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = vocabulary(content).size
+        kind = np.min_scalar_type(size - 1).newbyteorder("<")
         for batch in batches:
-            rows = [np.append(encode(t.as_py() or ""), END_OF_DOCUMENT) for t in batch.column(1)]
+            sizes, packed, times = [], [], np.zeros(size, np.int64)
+            for a, b in row_slices(batch.column(1)):
+                rows = [encode(t.as_py() or "", kind) for t in batch.column(1)[a:b]]
+                times += np.bincount(np.concatenate(rows), minlength=size)
+                sizes += map(len, rows)
+                packed += [r.tobytes() for r in rows]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(r) for r in rows], pa.int64()), pa.array([pack(r) for r in rows], pa.binary())],
-                ["doc_id", "n", "packed"],
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(packed, pa.binary()),
+                    pa.array([times if i == 0 else None for i in range(len(sizes))], pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n", "packed", "times"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, packed binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, packed binary, times array<long>")
 
 
 def token_counts(packed: DataFrame, size: int) -> np.ndarray:
-    """How often each id below `size` occurs; every task adds up its own rows first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            for n, row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                total += np.bincount(unpack(row, n), minlength=size)
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids])], ["id", "times"])
-
-    rows = packed.select("n", "packed").mapInArrow(run, "id long, times long").groupBy("id").agg(F.sum("times").alias("times")).collect()
+    """How often each id below `size` occurs."""
+    rows = packed.select(F.posexplode("times").alias("id", "times")).where("times > 0").groupBy("id").agg(F.sum("times").alias("times")).collect()
     out = np.zeros(size, np.int64)
     for r in rows:
         out[r["id"]] = r["times"]
@@ -107,7 +116,7 @@ def token_counts(packed: DataFrame, size: int) -> np.ndarray:
 
 
 def write_token_files(packed: DataFrame, vocabulary_size: int, folder: str) -> DataFrame:
-    """Write `packed` (doc_id, n, packed) in ascending doc_id order; returns (file, n_ids), one row per file.
+    """Write the rows of `encode_packed` in ascending doc_id order; returns (file, n_ids), one row per file.
 
     Documents without an id come first; those that share one are ordered by
     length and content. A task that runs again writes the same files again.
@@ -135,7 +144,7 @@ def write_token_files(packed: DataFrame, vocabulary_size: int, folder: str) -> D
         held = 0
         for batch in batches:
             for doc, n, row in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                ids.append(rank[unpack(row, n)])
+                ids.append(rank[np.frombuffer(row, f"<u{len(row) // n}")])
                 docs.append(doc)
                 held += n
                 if held >= FILE_IDS:
@@ -145,7 +154,7 @@ def write_token_files(packed: DataFrame, vocabulary_size: int, folder: str) -> D
             flush()
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(sizes, pa.int64())], ["file", "n_ids"])
 
-    ranged = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n", "packed")
+    ranged = packed.select("doc_id", "n", "packed").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n", "packed")
     manifest = new_work_dir(packed.sparkSession, "token-file-list")
     ranged.mapInArrow(write, "file string, n_ids long").write.parquet(manifest)
     return packed.sparkSession.read.parquet(manifest)

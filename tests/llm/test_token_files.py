@@ -34,6 +34,16 @@ def test_files_hold_every_document_in_order(spark, scratch, monkeypatch):
     assert ids == sorted(ids)
 
 
+def test_ids_are_counted_while_encoding(spark):
+    # Made-up texts, one with a special string.
+    texts = ["a b a", None, "b <|endoftext|> " * 3, "word " * 2000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 5)], "doc_id long, text string").repartition(3)
+    packed = token_files.encode_packed(docs, Codec()).drop("packed")
+    library = Tokenizer.from_file(default_tokenizer())
+    want = np.bincount([i for t in texts for i in [*library.encode(t or "").ids, 0]] * 5, minlength=50257)
+    assert token_files.token_counts(packed, 50257).tolist() == want.tolist()
+
+
 def test_starts_and_checksums(spark, tmp_path):
     texts = {5: "b c", 2: "a", 9: None}
     spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
